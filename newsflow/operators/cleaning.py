@@ -6,6 +6,7 @@ towards the scan (the null tests become Parquet filters).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,31 +36,47 @@ def drop_corrupt(df: DataFrame, corrupt_col: str = "corrupt_record") -> DataFram
 def with_row_id(df: DataFrame, name: str = "news_id") -> DataFrame:
     """Add a 64-bit id unique across rows, equal rows included, with no shuffle.
 
-    The id encodes the input partition and the position inside it, so it is the same on
-    every run over the same files with the same split settings.
+    For a file scan the id is the row's position inside its file (``_metadata.row_index``),
+    plus the file's ordinal in the sorted input file list shifted left by 36 bits when
+    there are several files.  It is the same on every run and for every split of the
+    files, so recomputing a lost partition gives the same ids.  Frames that do not come
+    from files fall back to ``monotonically_increasing_id``.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    try:
+        meta = df.select("*", F.col("_metadata.file_path").alias("_fp"), F.col("_metadata.row_index").alias("_ri"))
+    except AnalysisException:
+        return df.withColumn(name, F.monotonically_increasing_id())
+    files = sorted({_normal_path(p) for p in df.inputFiles()})
+    if len(files) <= 1:
+        return meta.withColumn(name, F.col("_ri")).drop("_fp", "_ri")
+    # One row per input file: the file list the driver already holds for planning.
+    ordinals = df.sparkSession.createDataFrame([(p, i) for i, p in enumerate(files)], "_path string, _ord bigint")
+    keyed = meta.withColumn("_path", F.regexp_replace("_fp", "^file:/+", "/"))
+    joined = keyed.join(F.broadcast(ordinals), "_path", "left")
+    return joined.withColumn(name, F.shiftleft(F.col("_ord"), 36) + F.col("_ri")).drop("_fp", "_ri", "_path", "_ord")
+
+
+def _normal_path(p: str) -> str:
+    if p.startswith("file:"):
+        p = "/" + p[len("file:"):].lstrip("/")
+    return p
 
 
 def conform_news(raw: DataFrame, not_null: tuple[str, ...] = ()) -> DataFrame:
     """Bind raw article records to the clean article schema and give each an id.
 
     Drops corrupt lines and the publisher's section tag, types the time (unparsable
-    times become null) and adds ``news_id``.  ``not_null`` filters columns before the
-    id is assigned so those filters still reach the scan.
+    times become null) and adds ``news_id`` (see :func:`with_row_id`).  ``not_null``
+    adds null filters; they, like the corrupt-line filter, reach the scan.
     """
-    df = drop_corrupt(raw)
+    df = drop_corrupt(with_row_id(raw))
     for c in not_null:
         df = df.where(F.col(c).isNotNull())
-    cols = [
-        F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c)
-        for c in ("news_time", "news_title", "keywords", "content", "url", "source")
-    ]
-    df = with_row_id(df.select(*cols))
     return df.select(
         "news_id",
         parse_news_time("news_time").alias("news_ts"),
-        "news_title", "keywords", "content", "url", "source",
+        *[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c)
+          for c in ("news_title", "keywords", "content", "url", "source")],
     )
 
 

@@ -52,11 +52,15 @@ def price_points(bars: DataFrame) -> DataFrame:
     checks = [F.xxhash64("stock_time").alias("_t"), *[F.col(c) for c in BAR_VALUE_COLUMNS]]
     names = ["_t", *BAR_VALUE_COLUMNS]
     g = b.select(F.col("ticker_symbol").alias("ticker"), "bar_ts", *checks).groupBy("ticker", "bar_ts").agg(
-        *[F.min(c).alias(f"lo_{c}") for c in names], *[F.max(c).alias(f"hi_{c}") for c in names]
+        F.count(F.lit(1)).alias("_n"),
+        *[F.min(c).alias(f"lo_{c}") for c in names], *[F.max(c).alias(f"hi_{c}") for c in names],
+        *[F.count(c).alias(f"nn_{c}") for c in names],
     )
+    # min and max skip nulls, so a column must also be null in all rows or in none.
     same = F.lit(True)
     for c in names:
-        same = same & F.col(f"lo_{c}").eqNullSafe(F.col(f"hi_{c}"))
+        all_or_none = (F.col(f"nn_{c}") == 0) | (F.col(f"nn_{c}") == F.col("_n"))
+        same = same & F.col(f"lo_{c}").eqNullSafe(F.col(f"hi_{c}")) & all_or_none
     return g.where(same).select(
         "ticker", "bar_ts",
         average_price("lo_open_p", "lo_high_p", "lo_low_p", "lo_close_p").alias("price"),

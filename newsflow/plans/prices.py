@@ -21,6 +21,7 @@ from newsflow.operators.prices import (
 )
 from newsflow.operators.stats import decile_midpoints, fit_price_trend, preview
 from newsflow.plans.labeling import build_labeled_dataset, linkable_articles, linked_events, news_event_panel
+from newsflow.plans import sql_parts
 from newsflow.sources.tables import load_table
 
 BAR_COLUMNS = ("ticker_symbol", "stock_day", "stock_time", "open_p", "high_p", "low_p", "close_p", "volume_p")
@@ -165,3 +166,145 @@ def run_build_labeled_dataset_filled(spark: SparkSession, root: str) -> DataFram
     """Labelled examples from forward-filled bars."""
     t = {n: load_table(spark, root, n) for n in ("articles", "aliases", "bars", "ticker_info")}
     return build_labeled_dataset(t["articles"], t["aliases"], t["bars"], t["ticker_info"], fill=True)
+
+
+# DuckDB statements of what the jobs above return, over views named after the tables.
+_LINKED = sql_parts.with_ctes(sql_parts.NEWS_CTE, sql_parts.MATCHES_CTE, sql_parts.EVENTS_CTE, sql_parts.POINTS_CTE)
+_WIDE = sql_parts.with_ctes(
+    sql_parts.NEWS_CTE, sql_parts.MATCHES_CTE, sql_parts.EVENTS_CTE, sql_parts.POINTS_CTE, sql_parts.WIDE_CTE
+)
+
+LABELED_DATASET_SQL = _WIDE + f"""
+, labelled AS (
+  SELECT w.*, ti.sector, ti.category, {sql_parts.RETURNS} FROM wide w JOIN ticker_info ti ON ti.ticker = w.ticker
+)
+SELECT l.news_id, l.news_ts, n.news_title, n.content, l.ticker, l.sector, l.category,
+       price_cur, price_7m, price_15m, price_30m, price_60m,
+       return_7m, return_15m, return_30m, return_60m,
+       {sql_parts.label('return_7m')} AS label_7m, {sql_parts.label('return_15m')} AS label_15m,
+       {sql_parts.label('return_30m')} AS label_30m, {sql_parts.label('return_60m')} AS label_60m,
+       {sql_parts.one_hot_sector('l.sector')} AS sector_features,
+       {sql_parts.one_hot_category('l.category')} AS category_features
+FROM labelled l JOIN news n ON n.news_id = l.news_id
+"""
+
+EVENT_PANEL_SQL = _WIDE + f"""
+SELECT news_id, news_ts, ticker, price_cur, volume_cur, price_7m, volume_7m, price_15m, volume_15m,
+       price_30m, volume_30m, price_60m, volume_60m, {sql_parts.RETURNS}
+FROM wide
+"""
+
+ALIGNED_HORIZONS_SQL = _WIDE + """
+SELECT news_id, ticker, price_cur, volume_cur, price_7m, volume_7m, price_15m, volume_15m,
+       price_30m, volume_30m, price_60m, volume_60m
+FROM wide
+"""
+
+RELATIVE_RETURNS_SQL = _WIDE + f"""
+SELECT news_id, {sql_parts.RETURNS} FROM wide
+"""
+
+RETURN_LABELS_SQL = _WIDE + f"""
+, r AS (SELECT news_id, {sql_parts.RETURNS} FROM wide)
+SELECT news_id, {sql_parts.label('return_7m')} AS label_7m, {sql_parts.label('return_15m')} AS label_15m,
+       {sql_parts.label('return_30m')} AS label_30m, {sql_parts.label('return_60m')} AS label_60m
+FROM r
+"""
+
+PRICE_AT_EVENT_SQL = _LINKED + """
+SELECT e.news_id, e.ticker, e.news_ts, p.price AS price_cur, p.volume AS volume_cur
+FROM events e JOIN points p ON p.ticker = e.ticker AND p.bar_ts = e.news_ts
+"""
+
+PRICE_FOR_ANY_TICKER_SQL = _LINKED + """
+, any_events AS (SELECT DISTINCT news_id, ticker, news_ts FROM matches WHERE news_ts IS NOT NULL)
+SELECT e.news_id, e.ticker, e.news_ts, p.price AS price_cur
+FROM any_events e JOIN points p ON p.ticker = e.ticker AND p.bar_ts = e.news_ts
+"""
+
+PRICE_AT_HORIZONS_SQL = _LINKED + """
+, targets AS (
+  SELECT news_id, ticker, h::INTEGER AS horizon_min, news_ts + h * INTERVAL 1 MINUTE AS bar_ts
+  FROM events, (SELECT unnest([0, 7, 15, 30, 60]) AS h)
+)
+SELECT t.news_id, t.ticker, t.horizon_min, t.bar_ts, p.price, p.volume
+FROM targets t JOIN points p ON p.ticker = t.ticker AND p.bar_ts = t.bar_ts
+"""
+
+NEWS_BARS_PAIRS_SQL = _LINKED + """
+SELECT e.news_id, e.ticker, e.news_ts, p.bar_ts, p.price FROM events e JOIN points p ON p.ticker = e.ticker
+"""
+
+AVERAGE_PRICE_SQL = """
+SELECT ticker_symbol, stock_day, stock_time, (open_p + high_p + low_p + close_p) / 4 AS price, volume_p FROM bars
+"""
+
+BAR_TIMESTAMP_SQL = f"""
+SELECT ticker_symbol, stock_day, stock_time, {sql_parts.bar_ts('stock_day', 'stock_time')} AS bar_ts FROM bars
+"""
+
+DAY_CLOSES_SQL = """
+SELECT ticker_symbol, stock_day, stock_time, close_p FROM bars WHERE stock_day = '2023-03-17'
+"""
+
+BARS_PREVIEW_SQL = """
+SELECT * FROM bars
+ORDER BY ticker_symbol NULLS FIRST, stock_day NULLS FIRST, stock_time NULLS FIRST, open_p NULLS FIRST,
+         high_p NULLS FIRST, low_p NULLS FIRST, close_p NULLS FIRST, volume_p NULLS FIRST
+LIMIT 10
+"""
+
+_FILL_CTE = """
+, runs AS (
+  SELECT ticker, bar_ts, price, volume,
+         lead(bar_ts) OVER (PARTITION BY ticker, CAST(bar_ts AS DATE) ORDER BY bar_ts) AS next_ts,
+         lead(price) OVER (PARTITION BY ticker, CAST(bar_ts AS DATE) ORDER BY bar_ts) AS next_price
+  FROM points
+),
+steps AS (
+  SELECT *, unnest(CASE WHEN next_ts IS NULL THEN [0]
+                        ELSE range(0, CAST(date_diff('minute', bar_ts, next_ts) AS BIGINT)) END) AS k
+  FROM runs
+)"""
+
+FORWARD_FILLED_BARS_SQL = sql_parts.with_ctes(sql_parts.POINTS_CTE) + _FILL_CTE + """
+SELECT ticker, bar_ts + k * INTERVAL 1 MINUTE AS bar_ts, price,
+       CASE WHEN k = 0 THEN volume ELSE 0 END::BIGINT AS volume, k <> 0 AS is_filled
+FROM steps
+"""
+
+INTERPOLATED_BARS_SQL = sql_parts.with_ctes(sql_parts.POINTS_CTE) + _FILL_CTE + """
+SELECT ticker, bar_ts + k * INTERVAL 1 MINUTE AS bar_ts,
+       CASE WHEN k = 0 THEN price
+            ELSE price + (next_price - price) * k / date_diff('minute', bar_ts, next_ts) END AS price,
+       CASE WHEN k = 0 THEN volume ELSE 0 END::BIGINT AS volume, k <> 0 AS is_filled
+FROM steps
+"""
+
+DECILE_MIDPOINTS_SQL = _WIDE + f"""
+, v AS (SELECT {sql_parts.ret('price_7m', 'price_cur')} AS x FROM wide),
+s AS (SELECT x, (row_number() OVER (ORDER BY x) - 1) AS pos FROM v WHERE x IS NOT NULL),
+n AS (SELECT count(*) AS n FROM s),
+ks AS (SELECT unnest(range(10)) AS k)
+SELECT k::INTEGER AS k, x AS value
+FROM ks, n, s
+WHERE n.n > 0 AND s.pos = k * (n.n // 10) + (n.n // 10) // 2
+"""
+
+PRICE_TREND_SQL = _WIDE + """
+, pts AS (
+  SELECT 'all' AS grp, h::DOUBLE AS x,
+         CASE h WHEN 7 THEN price_7m WHEN 15 THEN price_15m WHEN 30 THEN price_30m ELSE price_60m END - price_cur AS y
+  FROM wide, (SELECT unnest([7, 15, 30, 60]) AS h)
+)
+SELECT grp, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, count(*)::BIGINT AS n
+FROM pts WHERE y IS NOT NULL AND NOT isnan(y)
+GROUP BY grp HAVING min(x) < max(x)
+"""
+
+LABELED_DATASET_FILLED_SQL = sql_parts.with_ctes(
+    sql_parts.NEWS_CTE, sql_parts.MATCHES_CTE, sql_parts.EVENTS_CTE,
+    sql_parts.POINTS_CTE.replace("points AS (", "raw_points AS ("),
+) + _FILL_CTE.replace("FROM points", "FROM raw_points") + """
+, points AS (SELECT ticker, bar_ts + k * INTERVAL 1 MINUTE AS bar_ts, price, volume FROM steps)
+,""" + sql_parts.WIDE_CTE + LABELED_DATASET_SQL[LABELED_DATASET_SQL.index(", labelled AS"):]
