@@ -29,6 +29,7 @@ from newsflow.operators.cleaning import (
     union_news,
 )
 from newsflow.operators.stats import vocabulary_size
+from newsflow.plans import sql_parts
 from newsflow.sources.tables import load_table
 
 
@@ -137,3 +138,84 @@ def run_union_news(spark: SparkSession, root: str) -> DataFrame:
 def unwrapped_keywords(df: DataFrame) -> DataFrame:
     """Replace JSON-list keywords by their elements joined with ','."""
     return df.withColumn("keywords", unwrap_keyword_list("keywords"))
+
+
+# DuckDB statements of what the jobs above return, over views named after the tables.
+CLEAN_NEWS_SQL = f"""
+WITH t AS (SELECT {sql_parts.news_ts('news_time')} AS news_ts, news_title, keywords, content, url, source
+           FROM articles WHERE corrupt_record IS NULL AND keywords IS NOT NULL)
+SELECT * FROM t WHERE news_ts IS NOT NULL AND hour(news_ts) >= 10 AND hour(news_ts) < 16
+"""
+
+INCOMPLETE_DROPPED_SQL = "SELECT * FROM articles WHERE keywords IS NOT NULL"
+
+CONFORMED_NEWS_SQL = f"""
+WITH r AS (SELECT (row_number() OVER () - 1)::BIGINT AS news_id, * FROM articles)
+SELECT news_id, {sql_parts.news_ts('news_time')} AS news_ts, news_title, keywords, content, url, source
+FROM r WHERE corrupt_record IS NULL
+"""
+
+TRADING_HOURS_SQL = f"""
+WITH t AS (SELECT file_name, {sql_parts.news_ts('news_time')} AS news_ts, news_title, url
+           FROM articles WHERE corrupt_record IS NULL)
+SELECT * FROM t WHERE news_ts IS NOT NULL AND hour(news_ts) >= 10 AND hour(news_ts) < 16
+"""
+
+NEWS_TIMES_SQL = f"""
+SELECT news_time, {sql_parts.news_ts('news_time')} AS news_ts FROM articles WHERE corrupt_record IS NULL
+"""
+
+HORIZON_TIMES_SQL = f"""
+WITH r AS (SELECT (row_number() OVER () - 1)::BIGINT AS news_id, * FROM articles),
+c AS (SELECT news_id, {sql_parts.news_ts('news_time')} AS news_ts FROM r WHERE corrupt_record IS NULL)
+SELECT news_id, news_ts, news_ts + INTERVAL 7 MINUTE AS after_7m, news_ts + INTERVAL 15 MINUTE AS after_15m,
+       news_ts + INTERVAL 30 MINUTE AS after_30m, news_ts + INTERVAL 60 MINUTE AS after_60m
+FROM c
+"""
+
+TITLE_TOKENS_SQL = f"""
+SELECT news_title, {sql_parts.tokens('news_title')} AS tokens FROM articles WHERE news_title IS NOT NULL
+"""
+
+CLEANED_TITLE_TOKENS_SQL = f"""
+WITH t AS (SELECT news_title, {sql_parts.tokens('news_title')} AS tokens FROM articles WHERE news_title IS NOT NULL)
+SELECT news_title, tokens, {sql_parts.cleaned('tokens')} AS cleaned FROM t
+"""
+
+TITLE_NGRAMS_SQL = f"""
+WITH t AS (SELECT news_title, {sql_parts.cleaned(sql_parts.tokens('news_title'))} AS c
+           FROM articles WHERE news_title IS NOT NULL)
+SELECT news_title, {sql_parts.ngrams('c', 2)} AS ngrams_2, {sql_parts.ngrams('c', 3)} AS ngrams_3,
+       {sql_parts.ngrams('c', 4)} AS ngrams_4
+FROM t
+"""
+
+CANDIDATE_TERMS_SQL = f"""
+SELECT news_title, keywords, {sql_parts.terms('news_title', 'keywords')} AS terms
+FROM articles WHERE corrupt_record IS NULL AND news_title IS NOT NULL AND keywords IS NOT NULL
+"""
+
+KEYWORD_TOKENS_SQL = f"""
+SELECT keywords, {sql_parts.split_trailing("replace(lower(keywords), ',', ' ')", ' ')} AS tokens
+FROM articles WHERE keywords IS NOT NULL
+"""
+
+SCRUBBED_TEXT_SQL = """
+SELECT content, translate(content, chr(10) || chr(9) || chr(13) || '"', '    ') AS scrubbed
+FROM articles WHERE content IS NOT NULL
+"""
+
+VOCABULARY_SIZE_SQL = f"""
+WITH t AS (SELECT unnest({sql_parts.cleaned(sql_parts.tokens('content'))}) AS tok FROM articles WHERE content IS NOT NULL)
+SELECT count(DISTINCT tok)::BIGINT AS vocabulary FROM t
+"""
+
+UNION_NEWS_SQL = """
+SELECT news_time, news_title, content, keywords,
+       CASE WHEN file_name LIKE 'wire/backfill/%' THEN sector END AS sector,
+       CASE WHEN file_name LIKE 'wire/backfill/%' OR file_name LIKE 'journal/%' THEN url END AS url,
+       CASE WHEN file_name LIKE 'wire/live/%' THEN source END AS source
+FROM articles
+WHERE corrupt_record IS NULL
+  AND (file_name LIKE 'wire/backfill/%' OR file_name LIKE 'wire/live/%' OR file_name LIKE 'journal/%')
+"""

@@ -16,6 +16,7 @@ from newsflow.operators.linking import (
 from newsflow.operators.reports import match_report_lines
 from newsflow.operators.stats import ticker_day_matrix, ticker_mention_counts
 from newsflow.plans.labeling import linkable_articles, linked_events
+from newsflow.plans import sql_parts
 from newsflow.sources.tables import load_table
 
 
@@ -86,3 +87,55 @@ def run_match_report_lines(spark: SparkSession, root: str, detail: bool = False)
     """The match report over all articles."""
     news, aliases = _news_and_aliases(spark, root)
     return report_lines(news, aliases, detail).select("line")
+
+
+# DuckDB statements of what the jobs above return, over views named after the tables.
+_MATCHED = sql_parts.with_ctes(sql_parts.NEWS_CTE, sql_parts.MATCHES_CTE)
+_RESOLVED = sql_parts.with_ctes(sql_parts.NEWS_CTE, sql_parts.MATCHES_CTE, sql_parts.EVENTS_CTE)
+
+ALIAS_MATCHES_SQL = _MATCHED + """
+SELECT news_id, news_title, alias, ticker, alias_rank FROM matches
+"""
+
+KEYWORD_ALIAS_MATCHES_SQL = sql_parts.with_ctes(sql_parts.NEWS_CTE) + f"""
+, toks AS (SELECT news_id, keywords,
+                  unnest(list_distinct({sql_parts.split_trailing("replace(lower(keywords), ',', ' ')", ' ')})) AS tok
+           FROM news),
+hits AS (SELECT t.news_id, d.ticker FROM toks t JOIN aliases d ON d.alias = t.tok)
+SELECT n.news_id, n.keywords,
+       coalesce((SELECT list_sort(list(h.ticker)) FROM hits h WHERE h.news_id = n.news_id), []::VARCHAR[]) AS tickers
+FROM news n
+"""
+
+UNIQUE_TICKERS_SQL = _RESOLVED + """
+SELECT news_id, ticker FROM resolved
+"""
+
+FIRST_TICKERS_SQL = _MATCHED + """
+SELECT news_id, arg_min(ticker, alias_rank) AS ticker, arg_min(alias, alias_rank) AS alias,
+       min(alias_rank) AS alias_rank
+FROM matches GROUP BY news_id
+"""
+
+ENRICHED_LINKS_SQL = _RESOLVED + """
+SELECT r.news_id, r.ticker, ti.sector, ti.category, ti.industry_group
+FROM resolved r JOIN ticker_info ti ON ti.ticker = r.ticker
+"""
+
+MENTION_COUNTS_SQL = _MATCHED + """
+SELECT ticker, count(*)::BIGINT AS n, (row_number() OVER (ORDER BY count(*) DESC, ticker))::INTEGER AS rank
+FROM matches GROUP BY ticker
+"""
+
+TICKER_DAY_COUNTS_SQL = _RESOLVED + """
+, top AS (SELECT ticker FROM events GROUP BY ticker ORDER BY count(*) DESC, ticker LIMIT 10),
+days AS (SELECT DISTINCT CAST(news_ts AS DATE) AS day FROM events)
+SELECT d.day, t.ticker, (SELECT count(*) FROM events e WHERE e.ticker = t.ticker AND CAST(e.news_ts AS DATE) = d.day)::BIGINT AS n
+FROM days d, top t
+"""
+
+DAY_MATCH_REPORT_SQL = _MATCHED + """
+SELECT string_agg('(' || alias || ',' || ticker || ')', ' ' ORDER BY alias_rank) AS line
+FROM matches WHERE CAST(news_ts AS DATE) = DATE '2023-03-17'
+GROUP BY news_id
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsflow.functions.encoding import one_hot_category, one_hot_sector
 from newsflow.operators.dictionary import curate_aliases, patch_aliases, prune_aliases
 from newsflow.operators.stats import count_by, taxonomy_cardinality, taxonomy_stats, tickers_missing_sector
+from newsflow.plans import sql_parts
 from newsflow.sources.tables import load_table
 
 
@@ -70,3 +71,77 @@ def run_prune_aliases(spark: SparkSession, root: str) -> DataFrame:
 def stored_taxonomy_names(info: DataFrame) -> DataFrame:
     """Taxonomy with the stored attribute name ``group`` for the industry group."""
     return info.select("ticker", "sector", "category", F.col("industry_group").alias("group"))
+
+
+# DuckDB statements of what the jobs above return, over views named after the tables.
+SECTOR_COUNTS_SQL = "SELECT sector, count(*)::BIGINT AS n FROM ticker_info WHERE sector IS NOT NULL GROUP BY sector"
+
+CATEGORY_COUNTS_SQL = (
+    "SELECT category, count(*)::BIGINT AS n FROM ticker_info WHERE category IS NOT NULL GROUP BY category"
+)
+
+TAXONOMY_CARDINALITY_SQL = """
+SELECT count(DISTINCT sector)::BIGINT AS n_sectors, count(DISTINCT category)::BIGINT AS n_categories,
+       count(DISTINCT industry_group)::BIGINT AS n_groups
+FROM ticker_info
+"""
+
+MISSING_SECTOR_SQL = "SELECT ticker FROM ticker_info WHERE sector IS NULL"
+
+TAXONOMY_STATS_SQL = """
+SELECT 'sector' AS kind, sector AS name, count(*)::BIGINT AS n FROM ticker_info WHERE sector IS NOT NULL GROUP BY sector
+UNION ALL
+SELECT 'category', category, count(*)::BIGINT FROM ticker_info WHERE category IS NOT NULL GROUP BY category
+UNION ALL
+SELECT 'missing_sector', ticker, 1::BIGINT FROM ticker_info WHERE sector IS NULL
+UNION ALL
+SELECT 'distinct', 'sector', count(DISTINCT sector)::BIGINT FROM ticker_info
+UNION ALL
+SELECT 'distinct', 'category', count(DISTINCT category)::BIGINT FROM ticker_info
+UNION ALL
+SELECT 'distinct', 'industry_group', count(DISTINCT industry_group)::BIGINT FROM ticker_info
+"""
+
+SECTOR_ONE_HOT_SQL = f"SELECT ticker, sector, {sql_parts.one_hot_sector('sector')} AS sector_features FROM ticker_info"
+
+CATEGORY_ONE_HOT_SQL = (
+    f"SELECT ticker, category, {sql_parts.one_hot_category('category')} AS category_features FROM ticker_info"
+)
+
+_STOP_CTE = r"""
+stop AS (SELECT DISTINCT lower(regexp_replace(word, '^\s+|\s+$', '', 'g')) AS w FROM stop_words
+         WHERE regexp_replace(word, '^\s+|\s+$', '', 'g') <> '')"""
+
+_PATCH_CTE = r"""
+edits AS (SELECT edit_id, lower(regexp_replace(action, '^\s+|\s+$', '', 'g')) AS action, alias, ticker FROM alias_edits),
+kept AS (
+  SELECT a.alias, a.ticker, a.alias_pos::BIGINT AS alias_rank FROM aliases a
+  WHERE NOT EXISTS (SELECT 1 FROM edits e WHERE e.action = 'remove' AND e.alias = a.alias
+                    AND (e.ticker IS NULL OR e.ticker = a.ticker))
+),
+adds AS (
+  SELECT alias, ticker, min(edit_id) AS edit_id FROM edits
+  WHERE action = 'add' AND alias IS NOT NULL AND ticker IS NOT NULL GROUP BY alias, ticker
+),
+new_pairs AS (
+  SELECT alias, ticker, edit_id FROM adds d
+  WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.alias = d.alias AND k.ticker = d.ticker)
+),
+patched AS (
+  SELECT alias, ticker, alias_rank FROM kept
+  UNION ALL
+  SELECT alias, ticker, ((SELECT max(alias_pos) FROM aliases) + row_number() OVER (ORDER BY edit_id))::BIGINT
+  FROM new_pairs
+)"""
+
+PATCHED_ALIASES_SQL = "WITH " + _PATCH_CTE + "\nSELECT alias, ticker, alias_rank FROM patched"
+
+PRUNED_ALIASES_SQL = "WITH " + _STOP_CTE + """
+SELECT alias, ticker, alias_pos::BIGINT AS alias_rank FROM aliases
+WHERE alias NOT IN (SELECT w FROM stop) AND lower(ticker) NOT IN (SELECT w FROM stop)
+"""
+
+CURATED_ALIASES_SQL = "WITH " + _PATCH_CTE + "," + _STOP_CTE + """
+SELECT alias, ticker, alias_rank FROM patched
+WHERE alias NOT IN (SELECT w FROM stop) AND lower(ticker) NOT IN (SELECT w FROM stop)
+"""
