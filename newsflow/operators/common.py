@@ -24,3 +24,24 @@ def require_columns(df: DataFrame, *names: str) -> None:
     missing = [n for n in names if n not in df.columns]
     if missing:
         raise ValueError(f"missing columns {missing}; have {df.columns}")
+
+
+def with_position(df: DataFrame, name: str = "pos") -> DataFrame:
+    """Add each row's 0-based position in the frame's current order, without one-task sorting.
+
+    Rows are numbered inside each partition, and the sizes of the partitions before
+    it (one small count per partition, read by the driver) are added.  Run it on a
+    frame whose partitions and order are deterministic, such as a file scan or a
+    checkpointed sort.
+    """
+    tagged = df.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
+    sizes = {r["_part"]: r["n"] for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, running = {}, 0
+    for p in sorted(sizes):
+        offsets[p] = running
+        running += sizes[p]
+    if not offsets:
+        return tagged.withColumn(name, F.lit(None).cast("bigint")).drop("_part", "_mid")
+    off = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    return tagged.withColumn(name, (F.element_at(off, F.col("_part")) + local).cast("bigint")).drop("_part", "_mid")
