@@ -37,20 +37,14 @@ def _ntz(year: Column, month: Column, day: Column, hour: Column, minute: Column,
 
 
 def parse_news_time(text: Column | str) -> Column:
-    """ISO-style article time to wall clock: ``yyyy-M-d[( |T)H:m[:s[.f]]]``, else null."""
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    pat = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{1,2})(?::(\d{1,2})(\.\d+)?)?)?$"
-    ok = t.rlike(pat)
-
-    def g(i: int) -> Column:
-        return F.regexp_extract(t, pat, i)
+    """ISO-style article time to wall clock: ``yyyy-M-d[( |T)H:m[:s[.f]]]``, else null.
 
-    frac = F.when(g(7) != "", g(7).try_cast("decimal(16,6)")).otherwise(F.lit(0).cast("decimal(16,6)"))
-    seconds = F.when(g(6) != "", g(6).try_cast("decimal(16,6)")).otherwise(F.lit(0).cast("decimal(16,6)")) + frac
-    hour = F.when(g(4) != "", g(4).try_cast("int")).otherwise(F.lit(0))
-    minute = F.when(g(5) != "", g(5).try_cast("int")).otherwise(F.lit(0))
-    ts = _ntz(g(1).try_cast("int"), g(2).try_cast("int"), g(3).try_cast("int"), hour, minute, seconds)
-    return F.when(ok, ts)
+    One pattern test guards the form; the conversion is a plain cast to
+    ``timestamp_ntz``, which never looks at the session time zone.
+    """
+    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    pat = r"^\d{4}-\d{1,2}-\d{1,2}(?:[ T]\d{1,2}:\d{1,2}(?::\d{1,2}(?:\.\d+)?)?)?$"
+    return F.when(t.rlike(pat), F.translate(t, "T", " ").try_cast("timestamp_ntz"))
 
 
 def bar_timestamp(day: Column | str, time: Column | str) -> Column:
@@ -59,20 +53,9 @@ def bar_timestamp(day: Column | str, time: Column | str) -> Column:
     ``9:31`` reads as 09:31:00.  Null when either part is null or does not parse; a null
     time never becomes midnight.
     """
-    d, t = _col(day), _col(time)
-    dpat = r"^(\d{4})-(\d{2})-(\d{2})$"
-    tpat = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?$"
-    ok = d.rlike(dpat) & t.rlike(tpat)
-    sec = F.regexp_extract(t, tpat, 3)
-    ts = _ntz(
-        F.regexp_extract(d, dpat, 1).try_cast("int"),
-        F.regexp_extract(d, dpat, 2).try_cast("int"),
-        F.regexp_extract(d, dpat, 3).try_cast("int"),
-        F.regexp_extract(t, tpat, 1).try_cast("int"),
-        F.regexp_extract(t, tpat, 2).try_cast("int"),
-        F.when(sec != "", sec.try_cast("int")).otherwise(F.lit(0)).cast("decimal(16,6)"),
-    )
-    return F.when(ok, ts)
+    joined = F.concat(_col(day), F.lit(" "), _col(time))
+    pat = r"^\d{4}-\d{2}-\d{2} \d{1,2}:\d{2}(?::\d{2})?$"
+    return F.when(joined.rlike(pat), joined.try_cast("timestamp_ntz"))
 
 
 def parse_us_time(text: Column | str) -> Column:

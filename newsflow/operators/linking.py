@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.text import candidate_terms, keyword_pieces, keyword_tokens, unwrap_keyword_list
+from newsflow.functions.text import (
+    keyword_pieces,
+    keyword_tokens,
+    ngrams,
+    remove_stop_words,
+    tokenize,
+    unwrap_keyword_list,
+)
 from newsflow.operators.common import broadcast_if_small
 
 
@@ -35,12 +42,18 @@ def dictionary(aliases: DataFrame) -> DataFrame:
 def with_candidate_terms(news: DataFrame, title_col: str = "news_title", keywords_col: str = "keywords") -> DataFrame:
     """Add ``terms``: cleaned title tokens, their 2/3/4-grams, then the raw keyword pieces.
 
-    A missing title contributes no tokens; the keywords still count.
+    A missing title contributes no tokens; the keywords still count.  The cleaned
+    tokens are computed in their own projection so the n-gram expressions reuse them
+    instead of re-tokenising the title.
     """
-    title, keywords = F.col(title_col), F.col(keywords_col)
-    keyword_only = keyword_pieces(unwrap_keyword_list(keywords))
-    terms = F.when(title.isNull(), keyword_only).otherwise(candidate_terms(title, keywords))
-    return news.withColumn("terms", terms)
+    title = F.col(title_col)
+    staged = news.withColumns({
+        "_cleaned": F.when(title.isNull(), F.array().cast("array<string>")).otherwise(remove_stop_words(tokenize(title))),
+        "_kw": keyword_pieces(unwrap_keyword_list(F.col(keywords_col))),
+    })
+    c = F.col("_cleaned")
+    terms = F.concat(c, ngrams(c, 2), ngrams(c, 3), ngrams(c, 4), F.col("_kw"))
+    return staged.withColumn("terms", terms).drop("_cleaned", "_kw")
 
 
 def match_aliases(

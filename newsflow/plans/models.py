@@ -8,8 +8,13 @@ the linking and price lookups.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IndexToString, VectorIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions.encoding import HORIZONS
@@ -22,6 +27,8 @@ from newsflow.operators.features import (
     with_tokens,
 )
 from newsflow.operators.models import (
+    LOGISTIC_MAX_ITER,
+    TunedModel,
     boosted_trees_ovr,
     class_probabilities,
     decoded_predictions,
@@ -36,7 +43,7 @@ from newsflow.operators.models import (
 )
 from newsflow.operators.stats import best_params
 from newsflow.plans.labeling import build_labeled_dataset
-from newsflow.session import checkpoint_root, scratch_path
+from newsflow.session import checkpoint_root, local_path
 from newsflow.sources.tables import load_table
 
 LABEL_COLUMNS = tuple(f"label_{h}m" for h in HORIZONS)
@@ -143,20 +150,18 @@ def _cv_table(spark: SparkSession, tuned) -> DataFrame:
 
 def run_cross_validate(spark: SparkSession, root: str, label_col: str = "label_7m") -> DataFrame:
     """Mean weighted F1 of each tuning point over three folds of the training rows."""
-    train, _ = _split(spark, root, label_col)
-    return _cv_table(spark, tune_logistic_ovr(train, label_col))
+    return _cv_table(spark, tuned_model(spark, root, label_col))
 
 
 def run_best_params(spark: SparkSession, root: str, label_col: str = "label_7m") -> DataFrame:
     """The tuning point with the best mean weighted F1."""
-    train, _ = _split(spark, root, label_col)
-    return best_params(_cv_table(spark, tune_logistic_ovr(train, label_col)))
+    return best_params(_cv_table(spark, tuned_model(spark, root, label_col)))
 
 
 def run_predict(spark: SparkSession, root: str, label_col: str = "label_7m") -> DataFrame:
     """Held-out predictions of the tuned model with per-class scores."""
-    train, test = _split(spark, root, label_col)
-    tuned = tune_logistic_ovr(train, label_col)
+    tuned = tuned_model(spark, root, label_col)
+    _, test = _split(spark, root, label_col)
     pred = decoded_predictions(tuned.model, test, tuned.labels, label_col)
     return pred.select("news_id", "prediction", class_probabilities(tuned.labels).alias("probability"))
 
@@ -167,21 +172,58 @@ def run_evaluate(spark: SparkSession, root: str) -> DataFrame:
     return evaluate(rows.select(F.col("label_7m").alias("label"), F.col("label_15m").alias("prediction")))
 
 
-def train_and_evaluate(spark: SparkSession, labelled: DataFrame, label_col: str = "label_7m",
-                       model_path: str | None = None, seed: int = 42) -> tuple[DataFrame, object]:
-    """Tune on the training split, refit, score the test split and report metrics.
+def _input_signature(spark: SparkSession, root: str) -> str:
+    """A digest of the labelled set's input files (paths, sizes, modification times)."""
+    parts = []
+    for name in ("articles", "aliases", "bars", "ticker_info"):
+        for f in sorted(load_table(spark, root, name).inputFiles()):
+            p = local_path(f)
+            st = os.stat(p) if os.path.exists(p) else None
+            parts.append(f"{f}:{st.st_size if st else ''}:{st.st_mtime_ns if st else ''}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+TUNING_SCHEMA = ("grid_pos int, elastic_net double, reg_param double, mean_metric double, chosen boolean, "
+                 "labels array<string>")
+
+
+def tuned_model(spark: SparkSession, root: str, label_col: str = "label_7m", seed: int = 42) -> TunedModel:
+    """The tuned classifier for one label, fitted once and kept in the shared checkpoint folder.
 
-    Returns the metric rows (accuracy, weighted precision / recall / F1, test_rows,
-    majority_share) and the tuned model.  With ``model_path`` the refitted model is
-    saved there and the tuning table, chosen point included, beside it as JSON.
+    The model and its tuning table are saved under a key made of the input files, the
+    label and the seed; later jobs on the same inputs load them instead of tuning again.
     """
-    rows = split_train_test(labelled.where(F.col(label_col).isNotNull()), seed)
-    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    key = f"{_input_signature(spark, root)}-{label_col}-{seed}-{LOGISTIC_MAX_ITER}"
+    base = f"{checkpoint_root(spark).rstrip('/')}/newsflow-models/{key}"
+    try:
+        rows = spark.read.schema(TUNING_SCHEMA).json(f"{base}/tuning").orderBy("grid_pos").collect()
+    except AnalysisException:
+        rows = []
+    if rows:
+        grid = [(r.grid_pos, r.elastic_net, r.reg_param, r.mean_metric) for r in rows]
+        best = next(r.grid_pos for r in rows if r.chosen)
+        return TunedModel(PipelineModel.load(f"{base}/model"), list(rows[0].labels), grid, best)
+    train, _ = _split(spark, root, label_col, seed)
     tuned = tune_logistic_ovr(train, label_col, seed=seed)
-    if model_path:
-        tuned.model.write().overwrite().save(f"{model_path}/model")
-        table = _cv_table(spark, tuned).withColumn("chosen", F.col("grid_pos") == F.lit(tuned.best_pos))
-        table.coalesce(1).write.mode("overwrite").json(f"{model_path}/tuning")
+    tuned.model.write().overwrite().save(f"{base}/model")
+    table = _cv_table(spark, tuned).select(
+        "*", (F.col("grid_pos") == F.lit(tuned.best_pos)).alias("chosen"),
+        F.array(*[F.lit(x) for x in tuned.labels]).alias("labels"),
+    )
+    # Written last: its presence means the model beside it is complete.
+    table.coalesce(1).write.mode("overwrite").json(f"{base}/tuning")
+    return tuned
+
+
+def train_and_evaluate(spark: SparkSession, root: str, label_col: str = "label_7m", seed: int = 42) -> DataFrame:
+    """Tune on the training split, refit, score the test split and report metrics.
+
+    Metric rows: accuracy, weighted precision / recall / F1, test_rows and the test
+    share of the most frequent label (majority_share).  The tuned model and its tuning
+    table (chosen point marked) are saved in the shared checkpoint folder.
+    """
+    tuned = tuned_model(spark, root, label_col, seed)
+    _, test = _split(spark, root, label_col, seed)
     pred = decoded_predictions(tuned.model, test, tuned.labels, label_col)
     metrics = evaluate(pred.select(F.col(label_col).alias("label"), "prediction")).where(
         ~F.col("metric").isin("precision", "recall")
@@ -192,30 +234,25 @@ def train_and_evaluate(spark: SparkSession, labelled: DataFrame, label_col: str
         F.struct(F.lit("test_rows").alias("metric"), F.col("test_rows").alias("value")),
         F.struct(F.lit("majority_share").alias("metric"), F.col("majority_share").alias("value")),
     )).alias("m")).select("m.metric", "m.value")
-    return metrics.unionByName(extra), tuned
+    return metrics.unionByName(extra)
 
 
 def run_train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
     """Held-out metrics of the tuned 7-minute text classifier; the model is saved."""
-    metrics, _ = train_and_evaluate(spark, labelled_examples(spark, root), "label_7m",
-                                    model_path=scratch_path(spark, "label-7m-model"))
-    return metrics
+    return train_and_evaluate(spark, root, "label_7m")
 
 
 def run_compare_horizons(spark: SparkSession, root: str) -> DataFrame:
     """Held-out accuracy of the tuned classifier for each reaction horizon, best first."""
-    labelled = labelled_examples(spark, root)
     parts = []
     for h in HORIZONS:
-        metrics, _ = train_and_evaluate(spark, labelled, f"label_{h}m")
+        metrics = train_and_evaluate(spark, root, f"label_{h}m")
         wide = metrics.groupBy().pivot("metric", ["accuracy", "test_rows"]).agg(F.first("value"))
         parts.append(wide.select(F.lit(h).alias("horizon_min"), "accuracy", F.col("test_rows").cast("bigint")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     # Four rows: ranking them in one ordered pass is trivial.
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.desc("accuracy"), F.asc("horizon_min"))
     return out.select("horizon_min", "accuracy", "test_rows", F.row_number().over(w).cast("int").alias("rank"))
 
