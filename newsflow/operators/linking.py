@@ -89,16 +89,20 @@ def resolve_unique_ticker(matches: DataFrame, count: str = "rows", carry: tuple[
     """
     if count not in ("rows", "tickers"):
         raise ValueError("count must be 'rows' or 'tickers'")
-    aggs = [F.count(F.lit(1)).alias("_n"), F.min("ticker").alias("ticker"), F.max("ticker").alias("_max")]
+    # collect_set keeps the per-article ticker set (a handful of values) in a hash-based
+    # object aggregate; string min/max would force a sort-based aggregate.
+    aggs = [F.count(F.lit(1)).alias("_n"), F.collect_set("ticker").alias("_t")]
     aggs += [F.first(c).alias(c) for c in carry]
     g = matches.groupBy("news_id").agg(*aggs)
-    keep = (F.col("_n") == 1) if count == "rows" else (F.col("ticker") == F.col("_max"))
-    return g.where(keep).select("news_id", "ticker", *carry)
+    keep = (F.col("_n") == 1) if count == "rows" else (F.size("_t") == 1)
+    return g.where(keep).select("news_id", F.element_at("_t", 1).alias("ticker"), *carry)
 
 
 def resolve_first_ticker(matches: DataFrame) -> DataFrame:
     """Link each article with any match to its first match in dictionary order."""
-    g = matches.groupBy("news_id").agg(F.min(F.struct("alias_rank", "ticker", "alias")).alias("m"))
+    g = matches.groupBy("news_id").agg(
+        F.array_min(F.collect_list(F.struct("alias_rank", "ticker", "alias"))).alias("m")
+    )
     return g.select("news_id", "m.ticker", "m.alias", "m.alias_rank")
 
 

@@ -13,6 +13,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import IndexToString, VectorIndexer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +29,10 @@ from newsflow.operators.features import (
 )
 from newsflow.operators.models import (
     LOGISTIC_MAX_ITER,
+    OneVsRestModel,
     TunedModel,
-    boosted_trees_ovr,
+    boosted_trees,
+    fit_one_vs_rest,
     class_probabilities,
     decoded_predictions,
     evaluate,
@@ -139,8 +142,7 @@ def _split(spark: SparkSession, root: str, label_col: str, seed: int = 42) -> tu
 def run_train_logistic_ovr(spark: SparkSession, root: str, label_col: str = "label_7m") -> DataFrame:
     """Held-out predictions of one-vs-rest logistic regression without intercept."""
     train, test = _split(spark, root, label_col)
-    model, labels = fit_logistic_ovr(train, label_col)
-    pred = decoded_predictions(model, test, labels, label_col)
+    pred = decoded_predictions(fit_logistic_ovr(train, label_col), test, label_col)
     return pred.select("news_id", F.col(label_col).alias("label"), "prediction")
 
 
@@ -162,7 +164,7 @@ def run_predict(spark: SparkSession, root: str, label_col: str = "label_7m") ->
     """Held-out predictions of the tuned model with per-class scores."""
     tuned = tuned_model(spark, root, label_col)
     _, test = _split(spark, root, label_col)
-    pred = decoded_predictions(tuned.model, test, tuned.labels, label_col)
+    pred = decoded_predictions(tuned, test, label_col)
     return pred.select("news_id", "prediction", class_probabilities(tuned.labels).alias("probability"))
 
 
@@ -202,10 +204,12 @@ def tuned_model(spark: SparkSession, root: str, label_col: str = "label_7m", see
     if rows:
         grid = [(r.grid_pos, r.elastic_net, r.reg_param, r.mean_metric) for r in rows]
         best = next(r.grid_pos for r in rows if r.chosen)
-        return TunedModel(PipelineModel.load(f"{base}/model"), list(rows[0].labels), grid, best)
+        labels = list(rows[0].labels)
+        ovr = OneVsRestModel.load(f"{base}/model/ovr", len(labels), LogisticRegressionModel)
+        return TunedModel(PipelineModel.load(f"{base}/model/features"), ovr, labels, grid, best)
     train, _ = _split(spark, root, label_col, seed)
     tuned = tune_logistic_ovr(train, label_col, seed=seed)
-    tuned.model.write().overwrite().save(f"{base}/model")
+    tuned.save(f"{base}/model")
     table = _cv_table(spark, tuned).select(
         "*", (F.col("grid_pos") == F.lit(tuned.best_pos)).alias("chosen"),
         F.array(*[F.lit(x) for x in tuned.labels]).alias("labels"),
@@ -224,7 +228,7 @@ def train_and_evaluate(spark: SparkSession, root: str, label_col: str = "label_7
     """
     tuned = tuned_model(spark, root, label_col, seed)
     _, test = _split(spark, root, label_col, seed)
-    pred = decoded_predictions(tuned.model, test, tuned.labels, label_col)
+    pred = decoded_predictions(tuned, test, label_col)
     metrics = evaluate(pred.select(F.col(label_col).alias("label"), "prediction")).where(
         ~F.col("metric").isin("precision", "recall")
     )
@@ -257,21 +261,26 @@ def run_compare_horizons(spark: SparkSession, root: str) -> DataFrame:
     return out.select("horizon_min", "accuracy", "test_rows", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def _tree_predictions(spark: SparkSession, root: str, classifier, label_col: str = "label_15m") -> DataFrame:
+def _tree_predictions(spark: SparkSession, root: str, kind: str, label_col: str = "label_15m") -> DataFrame:
     rows = prepare(labelled_examples(spark, root), label_col)
     indexed, labels = index_labels(indexed_features(rows), label_col)
     split = split_train_test(indexed)
-    model = classifier.fit(split.where(F.col("split") == "train"))
-    scored = model.transform(split.where(F.col("split") == "test"))
+    train = split.where(F.col("split") == "train").cache()
+    test = split.where(F.col("split") == "test")
+    if kind == "forest":
+        scored = random_forest(10).fit(train).transform(test)
+    else:
+        scored = fit_one_vs_rest(train, lambda: boosted_trees(5), len(labels)).transform(test)
     decoded = IndexToString(inputCol="pred_index", outputCol="_p", labels=labels).transform(scored)
-    return decoded.select("news_id", F.col(label_col).alias("label"), F.col("_p").cast("double").alias("prediction"))
+    out = decoded.select("news_id", F.col(label_col).alias("label"), F.col("_p").cast("double").alias("prediction"))
+    return out
 
 
 def run_train_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """Held-out 15-minute label predictions of a 10-tree random forest."""
-    return _tree_predictions(spark, root, random_forest(10))
+    return _tree_predictions(spark, root, "forest")
 
 
 def run_train_gbt(spark: SparkSession, root: str) -> DataFrame:
     """Held-out 15-minute label predictions of one-vs-rest boosted trees (5 rounds)."""
-    return _tree_predictions(spark, root, boosted_trees_ovr(5))
+    return _tree_predictions(spark, root, "boosted")
