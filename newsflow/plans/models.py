@@ -45,6 +45,7 @@ from newsflow.operators.models import (
     tune_logistic_ovr,
 )
 from newsflow.operators.stats import best_params
+from newsflow.plans import prices as prices_sql
 from newsflow.plans.labeling import build_labeled_dataset
 from newsflow.session import checkpoint_root, local_path
 from newsflow.sources.tables import load_table
@@ -284,3 +285,30 @@ def run_train_random_forest(spark: SparkSession, root: str) -> DataFrame:
 def run_train_gbt(spark: SparkSession, root: str) -> DataFrame:
     """Held-out 15-minute label predictions of one-vs-rest boosted trees (5 rounds)."""
     return _tree_predictions(spark, root, "boosted")
+
+
+# DuckDB statement of the metrics job above: the 15-minute label scored as a prediction
+# of the 7-minute label, from the confusion counts.
+PREDICTION_METRICS_SQL = f"""
+WITH l AS ({prices_sql.LABELED_DATASET_SQL}),
+p AS (SELECT label_7m AS y, label_15m AS p FROM l WHERE label_7m IS NOT NULL AND label_15m IS NOT NULL),
+n AS (SELECT count(*)::DOUBLE AS n, sum(CASE WHEN y = p THEN 1 ELSE 0 END)::DOUBLE AS correct FROM p),
+per AS (
+  SELECT c.y, count(*)::DOUBLE AS s, sum(CASE WHEN c.y = c.p THEN 1 ELSE 0 END)::DOUBLE AS tp,
+         (SELECT count(*) FROM p q WHERE q.p = c.y)::DOUBLE AS pc
+  FROM p c GROUP BY c.y
+),
+m AS (
+  SELECT s, tp, CASE WHEN pc > 0 THEN tp / pc ELSE 0.0 END AS prec, tp / s AS rec FROM per
+),
+f AS (SELECT s, prec, rec, CASE WHEN prec + rec > 0 THEN 2 * prec * rec / (prec + rec) ELSE 0.0 END AS f1 FROM m),
+w AS (SELECT sum(s * prec) AS wp, sum(s * rec) AS wr, sum(s * f1) AS wf FROM f)
+SELECT metric, value FROM (
+  SELECT 'accuracy' AS metric, correct / n AS value FROM n
+  UNION ALL SELECT 'precision', correct / n FROM n
+  UNION ALL SELECT 'recall', correct / n FROM n
+  UNION ALL SELECT 'weighted_precision', wp / n FROM w, n
+  UNION ALL SELECT 'weighted_recall', wr / n FROM w, n
+  UNION ALL SELECT 'weighted_f1', wf / n FROM w, n
+) WHERE (SELECT n FROM n) > 0
+"""
