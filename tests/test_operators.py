@@ -245,3 +245,16 @@ def test_flagship_plan_has_no_cartesian_or_python(spark, small):
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_row_ids_are_unique_and_stable_across_files(spark):
+    from newsflow.operators.cleaning import with_row_id
+    from newsflow.session import scratch_path
+
+    path = scratch_path(spark, "ids")
+    df = spark.createDataFrame([(i % 3, f"r{i}") for i in range(40)], "k int, v string")
+    df.repartition(4).write.parquet(path)
+    first = {r.v: r.news_id for r in with_row_id(spark.read.parquet(path)).collect()}
+    again = {r.v: r.news_id for r in with_row_id(spark.read.parquet(path).where("k >= 0")).collect()}
+    assert len(set(first.values())) == 40
+    assert first == again
