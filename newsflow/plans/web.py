@@ -175,6 +175,11 @@ def run_wire_archive_backfill(spark: SparkSession, root: str) -> DataFrame:
     return wire_archive_backfill(_pages(spark, root))[0]
 
 
+def run_wire_backfill_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Wire archive links that gave no article: no successful fetch, or a failed extraction."""
+    return wire_archive_backfill(_pages(spark, root))[1]
+
+
 def run_journal_archive_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Journal archive links, each with its article or a rejection reason."""
     return journal_archive_backfill(_pages(spark, root))

@@ -45,3 +45,13 @@ def test_journal_fields_match_a_pattern_reading(spark, data_dir):
         assert g.time_text == (htmllib.unescape(ts.group(1)) if ts else None)
         if 'class="article-wrap"' not in r.html:
             assert g.content is None
+
+
+def test_every_kept_wire_link_is_an_article_or_a_failure(spark, data_dir):
+    from newsflow.plans.web import archive_links, wire_archive_backfill
+
+    pages = load_table(spark, os.path.join(data_dir, "sf0.01"), "fetched_pages")
+    articles, failures = wire_archive_backfill(pages)
+    links = archive_links(pages.where(r"url rlike '/resources/archive/.*\\d{8}\\.html$'"), "wire")
+    assert articles.count() + failures.count() == links.count()
+    assert failures.where("reason NOT IN ('no_page', 'extraction_failed')").count() == 0
