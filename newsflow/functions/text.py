@@ -69,9 +69,9 @@ def default_stop_words() -> tuple[str, ...]:
 
 def remove_stop_words(tokens: Column | str, words: list[str] | tuple[str, ...] | None = None) -> Column:
     """Drop tokens equal, ignoring case, to a stop word; order, repeats and ``""`` stay."""
-    stop = [w.lower() for w in (words if words is not None else default_stop_words())]
-    stop_arr = F.array(*[F.lit(w) for w in stop])
-    return F.filter(_col(tokens), lambda t: ~F.array_contains(stop_arr, F.lower(t)))
+    stop = sorted({w.lower() for w in (words if words is not None else default_stop_words())})
+    # A long literal IN list is planned as a hash-set lookup, not a scan of the list.
+    return F.filter(_col(tokens), lambda t: ~F.lower(t).isin(*stop))
 
 
 def ngrams(tokens: Column | str, n: int) -> Column:

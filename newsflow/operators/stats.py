@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsflow.functions.text import remove_stop_words, tokenize
+from newsflow.functions.text import default_stop_words, tokenize
 
 
 def count_by(info: DataFrame, col: str) -> DataFrame:
@@ -86,10 +86,10 @@ def ticker_day_matrix(events: DataFrame, tickers: list[str] | None = None, top:
 
 def vocabulary_size(articles: DataFrame, col: str = "content") -> DataFrame:
     """Distinct non-stop-word tokens over all non-null texts (the empty token counts)."""
-    toks = articles.where(F.col(col).isNotNull()).select(
-        F.explode(F.array_distinct(remove_stop_words(tokenize(col)))).alias("tok")
-    )
-    return toks.agg(F.count_distinct("tok").cast("bigint").alias("vocabulary"))
+    stop = sorted({w.lower() for w in default_stop_words()})
+    toks = articles.where(F.col(col).isNotNull()).select(F.explode(F.array_distinct(tokenize(col))).alias("tok"))
+    kept = toks.where(~F.lower("tok").isin(*stop))
+    return kept.agg(F.count_distinct("tok").cast("bigint").alias("vocabulary"))
 
 
 def decile_midpoints(df: DataFrame, col: str) -> DataFrame:
