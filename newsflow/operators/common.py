@@ -20,12 +20,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def require_columns(df: DataFrame, *names: str) -> None:
-    missing = [n for n in names if n not in df.columns]
-    if missing:
-        raise ValueError(f"missing columns {missing}; have {df.columns}")
-
-
 def with_position(df: DataFrame, name: str = "pos") -> DataFrame:
     """Add each row's 0-based position in the frame's current order, without one-task sorting.
 

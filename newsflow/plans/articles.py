@@ -17,7 +17,6 @@ from newsflow.functions.text import (
     remove_stop_words,
     scrub_text,
     tokenize,
-    unwrap_keyword_list,
 )
 from newsflow.functions.times import add_minutes, parse_news_time
 from newsflow.operators.cleaning import (
@@ -135,11 +134,6 @@ def run_union_news(spark: SparkSession, root: str) -> DataFrame:
     return u.select("news_time", "news_title", "content", "keywords", "sector", "url", "source")
 
 
-def unwrapped_keywords(df: DataFrame) -> DataFrame:
-    """Replace JSON-list keywords by their elements joined with ','."""
-    return df.withColumn("keywords", unwrap_keyword_list("keywords"))
-
-
 # DuckDB statements of what the jobs above return, over views named after the tables.
 CLEAN_NEWS_SQL = f"""
 WITH t AS (SELECT {sql_parts.news_ts('news_time')} AS news_ts, news_title, keywords, content, url, source

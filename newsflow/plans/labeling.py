@@ -19,7 +19,6 @@ Plan shape (one pass over each input):
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from newsflow.functions.encoding import HORIZONS, label_return, one_hot_category, one_hot_sector
 from newsflow.operators.cleaning import conform_news

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from multiprocessing.pool import ThreadPool
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -135,8 +136,10 @@ def run_index_features(spark: SparkSession, root: str, max_categories: int = 2)
     return model.transform(feats).select("news_id", "indexed")
 
 
-def _split(spark: SparkSession, root: str, label_col: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    rows = split_train_test(labelled_examples(spark, root).where(F.col(label_col).isNotNull()), seed)
+def _split(spark: SparkSession, root: str, label_col: str, seed: int = 42,
+           labelled: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    base = labelled if labelled is not None else labelled_examples(spark, root)
+    rows = split_train_test(base.where(F.col(label_col).isNotNull()), seed)
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
@@ -190,7 +193,8 @@ TUNING_SCHEMA = ("grid_pos int, elastic_net double, reg_param double, mean_metri
                  "labels array<string>")
 
 
-def tuned_model(spark: SparkSession, root: str, label_col: str = "label_7m", seed: int = 42) -> TunedModel:
+def tuned_model(spark: SparkSession, root: str, label_col: str = "label_7m", seed: int = 42,
+                labelled: DataFrame | None = None) -> TunedModel:
     """The tuned classifier for one label, fitted once and kept in the shared checkpoint folder.
 
     The model and its tuning table are saved under a key made of the input files, the
@@ -208,7 +212,7 @@ def tuned_model(spark: SparkSession, root: str, label_col: str = "label_7m", see
         labels = list(rows[0].labels)
         ovr = OneVsRestModel.load(f"{base}/model/ovr", len(labels), LogisticRegressionModel)
         return TunedModel(PipelineModel.load(f"{base}/model/features"), ovr, labels, grid, best)
-    train, _ = _split(spark, root, label_col, seed)
+    train, _ = _split(spark, root, label_col, seed, labelled)
     tuned = tune_logistic_ovr(train, label_col, seed=seed)
     tuned.save(f"{base}/model")
     table = _cv_table(spark, tuned).select(
@@ -220,15 +224,17 @@ def tuned_model(spark: SparkSession, root: str, label_col: str = "label_7m", see
     return tuned
 
 
-def train_and_evaluate(spark: SparkSession, root: str, label_col: str = "label_7m", seed: int = 42) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, root: str, label_col: str = "label_7m", seed: int = 42,
+                       labelled: DataFrame | None = None) -> DataFrame:
     """Tune on the training split, refit, score the test split and report metrics.
 
     Metric rows: accuracy, weighted precision / recall / F1, test_rows and the test
     share of the most frequent label (majority_share).  The tuned model and its tuning
     table (chosen point marked) are saved in the shared checkpoint folder.
     """
-    tuned = tuned_model(spark, root, label_col, seed)
-    _, test = _split(spark, root, label_col, seed)
+    labelled = labelled if labelled is not None else labelled_examples(spark, root)
+    tuned = tuned_model(spark, root, label_col, seed, labelled)
+    _, test = _split(spark, root, label_col, seed, labelled)
     pred = decoded_predictions(tuned, test, label_col)
     metrics = evaluate(pred.select(F.col(label_col).alias("label"), "prediction")).where(
         ~F.col("metric").isin("precision", "recall")
@@ -248,15 +254,21 @@ def run_train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_compare_horizons(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out accuracy of the tuned classifier for each reaction horizon, best first."""
-    parts = []
-    for h in HORIZONS:
-        metrics = train_and_evaluate(spark, root, f"label_{h}m")
-        wide = metrics.groupBy().pivot("metric", ["accuracy", "test_rows"]).agg(F.first("value"))
-        parts.append(wide.select(F.lit(h).alias("horizon_min"), "accuracy", F.col("test_rows").cast("bigint")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Held-out accuracy of the tuned classifier for each reaction horizon, best first.
+
+    The labelled set is built once; the four horizons are tuned concurrently, which
+    overlaps their many short model-fitting jobs.
+    """
+    labelled = labelled_examples(spark, root)
+
+    def one(h: int) -> DataFrame:
+        metrics = train_and_evaluate(spark, root, f"label_{h}m", labelled=labelled)
+        rows = {r.metric: r.value for r in metrics.collect()}
+        return (h, rows.get("accuracy"), int(rows.get("test_rows") or 0))
+
+    with ThreadPool(len(HORIZONS)) as pool:
+        results = pool.map(one, HORIZONS)
+    out = spark.createDataFrame(results, "horizon_min int, accuracy double, test_rows bigint")
     # Four rows: ranking them in one ordered pass is trivial.
     w = Window.orderBy(F.desc("accuracy"), F.asc("horizon_min"))
     return out.select("horizon_min", "accuracy", "test_rows", F.row_number().over(w).cast("int").alias("rank"))

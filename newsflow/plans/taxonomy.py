@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsflow.functions.encoding import one_hot_category, one_hot_sector
 from newsflow.operators.dictionary import curate_aliases, patch_aliases, prune_aliases
@@ -68,11 +67,6 @@ def run_prune_aliases(spark: SparkSession, root: str) -> DataFrame:
     return prune_aliases(load_table(spark, root, "aliases"), load_table(spark, root, "stop_words"))
 
 
-def stored_taxonomy_names(info: DataFrame) -> DataFrame:
-    """Taxonomy with the stored attribute name ``group`` for the industry group."""
-    return info.select("ticker", "sector", "category", F.col("industry_group").alias("group"))
-
-
 # DuckDB statements of what the jobs above return, over views named after the tables.
 SECTOR_COUNTS_SQL = "SELECT sector, count(*)::BIGINT AS n FROM ticker_info WHERE sector IS NOT NULL GROUP BY sector"
 
