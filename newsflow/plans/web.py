@@ -50,6 +50,41 @@ def archive_day(url: F.Column, publisher_path: str) -> F.Column:
     return F.when(d != "", F.try_to_date(d, "yyyyMMdd"))
 
 
+# Archive index url templates of the two publishers; {day} is filled with the date.
+ARCHIVE_TEMPLATES = {
+    "wire": ("https://wire.example.com/resources/archive/us/{day}.html", "yyyyMMdd"),
+    "journal": ("https://journal.example.net/news/archive/{day}", "yyyyMMdd"),
+}
+
+
+def archive_calendar(days: DataFrame, start_col: str, end_col: str, template: str, date_format: str) -> DataFrame:
+    """One archive url per day in ``[start, end)`` for each row of ``days``.
+
+    The days are generated with ``sequence`` and ``explode`` next to the data, so long
+    ranges never pass through the driver; an empty range gives no rows.
+    """
+    start, end = F.col(start_col), F.col(end_col)
+    seq = F.when(start < end, F.sequence(start, F.date_sub(end, 1), F.expr("INTERVAL 1 DAY")))
+    exploded = days.select(F.explode(seq).alias("day"))
+    head, tail = template.split("{day}")
+    return exploded.select("day", F.concat(F.lit(head), F.date_format("day", date_format), F.lit(tail)).alias("url"))
+
+
+def run_archive_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Archive urls of every day from the first to the last archive day seen, per publisher."""
+    pages = _pages(spark, root)
+    parts = []
+    for profile, pub in (("wire", WIRE), ("journal", JOURNAL)):
+        idx = pages.where(F.col("url").contains(pub.archive_path)).select(
+            archive_day(F.col("url"), pub.archive_path).alias("d")
+        )
+        bounds = idx.agg(F.min("d").alias("start"), F.date_add(F.max("d"), 1).alias("end"))
+        template, fmt = ARCHIVE_TEMPLATES[profile]
+        parts.append(archive_calendar(bounds, "start", "end", template, fmt).select(
+            F.lit(profile).alias("publisher"), "day", "url"))
+    return parts[0].unionByName(parts[1])
+
+
 def archive_links(pages: DataFrame, profile: str) -> DataFrame:
     """Links of archive index pages with the page's archive day: ``archive_day, pos, url``."""
     pub = WIRE if profile == "wire" else JOURNAL

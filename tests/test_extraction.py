@@ -55,3 +55,14 @@ def test_every_kept_wire_link_is_an_article_or_a_failure(spark, data_dir):
     links = archive_links(pages.where(r"url rlike '/resources/archive/.*\\d{8}\\.html$'"), "wire")
     assert articles.count() + failures.count() == links.count()
     assert failures.where("reason NOT IN ('no_page', 'extraction_failed')").count() == 0
+
+
+def test_archive_calendar_covers_the_range_and_empty_ranges(spark):
+    import datetime as dt
+
+    from newsflow.plans.web import archive_calendar
+
+    days = spark.createDataFrame([(dt.date(2023, 3, 6), dt.date(2023, 3, 9)), (dt.date(2023, 3, 6), dt.date(2023, 3, 6))],
+                                 "start date, end date")
+    got = sorted(r.url for r in archive_calendar(days, "start", "end", "https://x/{day}.html", "yyyyMMdd").collect())
+    assert got == ["https://x/20230306.html", "https://x/20230307.html", "https://x/20230308.html"]
