@@ -41,6 +41,7 @@ from newsflow.operators.models import (
     index_labels,
     prepare,
     random_forest,
+    right_sized,
     split_train_test,
     indexed_features,
     tune_logistic_ovr,
@@ -278,7 +279,7 @@ def _tree_predictions(spark: SparkSession, root: str, kind: str, label_col: str
     rows = prepare(labelled_examples(spark, root), label_col)
     indexed, labels = index_labels(indexed_features(rows), label_col)
     split = split_train_test(indexed)
-    train = split.where(F.col("split") == "train").cache()
+    train = right_sized(split.where(F.col("split") == "train")).cache()
     test = split.where(F.col("split") == "test")
     if kind == "forest":
         scored = random_forest(10).fit(train).transform(test)
