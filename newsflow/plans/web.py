@@ -38,7 +38,9 @@ def _polls(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_fetches(parsed: DataFrame) -> DataFrame:
     """The latest successful fetch of each url (ties by the larger page id)."""
-    latest = parsed.groupBy("url").agg(F.array_max(F.collect_list(F.struct("fetched_at", "page_id"))).alias("_k"))
+    # A running maximum per url: a page fetched very many times never gathers its
+    # fetches in one place.
+    latest = parsed.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("_k"))
     return parsed.join(
         latest.select("url", F.col("_k.page_id").alias("page_id")), ["url", "page_id"], "left_semi"
     )
