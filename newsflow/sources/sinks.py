@@ -25,15 +25,15 @@ def write_json_single(df: DataFrame, path: str) -> None:
     """
     if not path or not str(path).strip():
         raise ValueError("write_json_single needs a non-empty output path")
-    df.repartition(1).write.mode("overwrite").json(path)
+    df.repartition(1).write.mode("errorifexists").json(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headerless CSV; nulls are written as empty fields."""
     df.write.mode(mode).option("header", "false").csv(path)
 
 
-def write_text_lines(df: DataFrame, path: str, col: str = "line", mode: str = "overwrite") -> None:
+def write_text_lines(df: DataFrame, path: str, col: str = "line", mode: str = "errorifexists") -> None:
     """One text line per row of the string column ``col``."""
     df.select(col).write.mode(mode).text(path)
 
