@@ -6,6 +6,8 @@ import html as htmllib
 import os
 import re
 
+import pytest
+
 from newsflow.operators.extract import extract_body_articles, extract_meta_articles
 from newsflow.sources.tables import load_table
 
@@ -66,3 +68,61 @@ def test_archive_calendar_covers_the_range_and_empty_ranges(spark):
                                  "start date, end date")
     got = sorted(r.url for r in archive_calendar(days, "start", "end", "https://x/{day}.html", "yyyyMMdd").collect())
     assert got == ["https://x/20230306.html", "https://x/20230307.html", "https://x/20230308.html"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_live_poll_matches_a_brute_force_walk(spark, data_dir, folder):
+    import datetime as dt
+    import json
+    from collections import Counter
+    from zoneinfo import ZoneInfo
+
+    from newsflow.operators.extract import page_fields
+    from newsflow.plans.web import live_news_poll
+
+    root = os.path.join(data_dir, folder)
+    polls = load_table(spark, root, "feed_polls")
+    pages = load_table(spark, root, "fetched_pages")
+    got = Counter((r.source, r.poll_minute, r.news_title) for r in live_news_poll(polls, pages).collect())
+
+    latest = {}
+    for p in pages.where("status = 200 AND html IS NOT NULL").collect():
+        key = (p.fetched_at, p.page_id)
+        if p.url not in latest or key > latest[p.url][0]:
+            latest[p.url] = (key, p)
+    eastern = ZoneInfo("America/New_York")
+    want = Counter()
+    for poll in polls.collect():
+        try:
+            payload = json.loads(poll.payload)
+        except ValueError:
+            continue
+        if not isinstance(payload, dict) or payload.get("status") == "error":
+            continue
+        polled = poll.polled_at.astimezone(dt.timezone.utc)
+        for item in payload.get("articles") or []:
+            stamp = item.get("publishedAt")
+            try:
+                published = dt.datetime.strptime(stamp, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=dt.timezone.utc)
+            except (TypeError, ValueError):
+                break
+            if published < polled - dt.timedelta(minutes=15):
+                break
+            url = item.get("url")
+            if url is None or url not in latest:
+                continue
+            page = latest[url][1]
+            f = page_fields(page.html)
+            minute = polled.astimezone(eastern).replace(tzinfo=None, second=0, microsecond=0)
+            if "//wire.example.com/" in url:
+                fields = [f["revision_date"], f["meta_title"], f["keywords"], f["section"], f["wire_body"]]
+                if all(x is not None for x in fields):
+                    want[(poll.source, minute, f["meta_title"])] += 1
+            elif "//journal.example.net/" in url:
+                ok = (f["journal_body"] is not None
+                      and "What's News:" not in (f["journal_title"] or "")
+                      and f["time_text"] is not None and "ET" in f["time_text"]
+                      and f["keywords"] is not None)
+                if ok:
+                    want[(poll.source, minute, f["journal_title"])] += 1
+    assert got == want
