@@ -126,3 +126,56 @@ def test_live_poll_matches_a_brute_force_walk(spark, data_dir, folder):
                 if ok:
                     want[(poll.source, minute, f["journal_title"])] += 1
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_archive_backfills_match_a_brute_force_walk(spark, data_dir, folder):
+    import datetime as dt
+    from collections import Counter
+
+    from newsflow.operators.extract import page_fields
+    from newsflow.plans.web import journal_archive_backfill, wire_archive_backfill
+
+    pages = load_table(spark, os.path.join(data_dir, folder), "fetched_pages")
+    ok = pages.where("status = 200 AND html IS NOT NULL").collect()
+    latest = {}
+    for p in ok:
+        key = (p.fetched_at, p.page_id)
+        if p.url not in latest or key > latest[p.url][0]:
+            latest[p.url] = (key, p)
+    skip = ("/news/picture/", "/news/video/", "article/pictures-report", "/article/life-")
+    wire_want, journal_want = Counter(), Counter()
+    for p in ok:
+        wire = re.search(r"/resources/archive/.*(\d{8})\.html$", p.url)
+        journal = re.search(r"/news/archive/(\d{8})$", p.url)
+        if not (wire or journal):
+            continue
+        day = dt.datetime.strptime((wire or journal).group(1), "%Y%m%d").date()
+        f = page_fields(p.html)
+        for link in (f["wire_links"] if wire else f["journal_links"]):
+            if wire:
+                if any(s in link for s in skip) or link not in latest:
+                    continue
+                g = page_fields(latest[link][1].html)
+                if all(g[k] is not None for k in ("revision_date", "meta_title", "keywords", "section", "wire_body")):
+                    wire_want[(day, link, g["meta_title"])] += 1
+            else:
+                if link not in latest:
+                    reason = "no_page"
+                else:
+                    g = page_fields(latest[link][1].html)
+                    if g["journal_body"] is None:
+                        reason = "no_article_wrap"
+                    elif "What's News:" in (g["journal_title"] or ""):
+                        reason = "whats_news"
+                    elif g["time_text"] is None or "ET" not in g["time_text"]:
+                        reason = "no_et"
+                    elif g["keywords"] is None:
+                        reason = "no_keywords"
+                    else:
+                        reason = None
+                journal_want[(day, link, reason)] += 1
+    articles, _ = wire_archive_backfill(pages)
+    assert Counter((r.archive_day, r.url, r.news_title) for r in articles.collect()) == wire_want
+    got = Counter((r.archive_day, r.url, r.reject_reason) for r in journal_archive_backfill(pages).collect())
+    assert got == journal_want
