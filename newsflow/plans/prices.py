@@ -243,6 +243,19 @@ BAR_TIMESTAMP_SQL = f"""
 SELECT ticker_symbol, stock_day, stock_time, {sql_parts.bar_ts('stock_day', 'stock_time')} AS bar_ts FROM bars
 """
 
+US_TIMES_SQL = r"""
+WITH t AS (
+  SELECT CASE WHEN regexp_full_match(stock_day, '\d{4}-\d{2}-\d{2}')
+              THEN substr(stock_day, 6, 2) || '/' || substr(stock_day, 9, 2) || '/' || substr(stock_day, 1, 4) END
+         || ' ' || stock_time AS text
+  FROM bars
+)
+SELECT text,
+       CASE WHEN regexp_full_match(text, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}')
+            THEN try_strptime(text, '%m/%d/%Y %H:%M:%S') END AS ts
+FROM t
+"""
+
 DAY_CLOSES_SQL = """
 SELECT ticker_symbol, stock_day, stock_time, close_p FROM bars WHERE stock_day = '2023-03-17'
 """
