@@ -240,3 +240,45 @@ def run_filter_recent(spark: SparkSession, root: str, minutes: int = 15) -> Data
 def run_take_while_recent(spark: SparkSession, root: str, minutes: int = 15) -> DataFrame:
     """Feed items read in order up to the first stale one."""
     return take_while_recent(explode_feed(_polls(spark, root)), minutes)
+
+
+# DuckDB statements of what the feed jobs above return, over views named after the tables.
+FEED_ITEMS_SQL = r"""
+WITH j AS (
+  SELECT poll_id, source, polled_at, payload FROM feed_polls
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND coalesce(json_extract_string(payload, '$.status'), '') <> 'error'
+    AND json_type(json_extract(payload, '$.articles')) = 'ARRAY'
+),
+items AS (
+  SELECT poll_id, source, polled_at, payload,
+         unnest(range(CAST(json_array_length(payload, '$.articles') AS BIGINT))) AS pos
+  FROM j
+),
+parsed AS (
+  SELECT poll_id, source, polled_at, pos::INTEGER AS pos,
+         json_extract_string(payload, '$.articles[' || pos || '].url') AS url,
+         json_extract_string(payload, '$.articles[' || pos || '].publishedAt') AS stamp
+  FROM items
+)
+SELECT poll_id, source, polled_at, pos, url,
+       CASE WHEN regexp_full_match(stamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+            THEN try_strptime(stamp || '+0000', '%Y-%m-%dT%H:%M:%SZ%z') END AS published_at
+FROM parsed
+"""
+
+FRESH_FEED_ITEMS_SQL = f"""
+WITH items AS ({FEED_ITEMS_SQL})
+SELECT * FROM items WHERE published_at IS NOT NULL AND published_at >= polled_at - INTERVAL 15 MINUTE
+"""
+
+LEADING_FRESH_ITEMS_SQL = f"""
+WITH items AS ({FEED_ITEMS_SQL}),
+stops AS (
+  SELECT poll_id, min(pos) AS stop FROM items
+  WHERE published_at IS NULL OR published_at < polled_at - INTERVAL 15 MINUTE
+  GROUP BY poll_id
+)
+SELECT i.* FROM items i LEFT JOIN stops s ON s.poll_id = i.poll_id
+WHERE s.stop IS NULL OR i.pos < s.stop
+"""
