@@ -10,10 +10,12 @@ import hashlib
 import heapq
 import json
 import os
+import re
 import tempfile
 import unicodedata
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
@@ -23,11 +25,16 @@ from pyspark.sql.functions import arrow_udf
 from newsflow.llm.lexicon import Lexicon
 from newsflow.sources.tables import load_table
 
-#: Contractions, runs of letters, single digits, runs of other characters; white space is dropped.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+#: Runs of letters, contractions, single digits, runs of other characters; white space is dropped.
+SPLIT = regex.compile(r"\p{L}+|'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+#: The same for lower-case ASCII text, which the standard module splits faster.
+SPLIT_ASCII = re.compile(r"[a-z]+|'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\t-\r a-z0-9]+")
 WORD_END = "</w>"
 #: Words whose encoding a process keeps at hand, and documents encoded at a time.
-RECENT_WORDS, SLICE = 200_000, 256
+RECENT_WORDS, SLICE = 300_000, 256
+#: Words of more bytes are merged with a heap, whose cost doesn't grow with the square of the length.
+LONG_WORD = 64
+_NO_MERGE = 1 << 62
 
 
 def byte_letters() -> list[str]:
@@ -42,48 +49,94 @@ def byte_letters() -> list[str]:
 
 
 class Merges:
-    """Vocabulary and merge ranks of a tokenizer file, and exact merging of single words."""
+    """Vocabulary and merge ranks of a tokenizer file, and exact merging of words."""
 
     def __init__(self, file: dict):
         vocabulary = file["model"]["vocab"]
         pairs = (pair if isinstance(pair, list) else pair.split(" ") for pair in file["model"]["merges"])
-        self.ranks = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
+        #: Merge of two ids as rank * 2**32 + merged id, by left id * 2**32 + right id.
+        self.ranks = {
+            vocabulary[a] << 32 | vocabulary[b]: rank << 32 | vocabulary[a + b] for rank, (a, b) in enumerate(pairs)
+        }
+        self.pairs = np.array(sorted(self.ranks), np.int64)
+        self.merged = np.array([self.ranks[pair] for pair in self.pairs.tolist()], np.int64)
         letters = byte_letters()
-        self.inner = [vocabulary[x] for x in letters]
-        self.final = [vocabulary[x + WORD_END] for x in letters]
+        self.inner = np.array([vocabulary[x] for x in letters], np.int64)
+        self.final = np.array([vocabulary[x + WORD_END] for x in letters], np.int64)
         self.special = {x["content"]: x["id"] for x in file["added_tokens"]}
         self.tokens = {i: token for token, i in (vocabulary | self.special).items()}
         self.byte_of = {letter: byte for byte, letter in enumerate(letters)}
 
-    def encode(self, word: bytes) -> list[int]:
-        """Merge the lowest-ranked neighbours, leftmost first, until none can be merged."""
-        ids = [self.inner[byte] for byte in word]
-        ids[-1] = self.final[word[-1]]
-        if len(ids) == 1:
-            return ids
-        ranks, size = self.ranks, len(ids)
-        waiting = [(*found, i, i + 1, ids[i], ids[i + 1]) for i in range(size - 1) if (found := ranks.get((ids[i], ids[i + 1])))]
-        heapq.heapify(waiting)
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in one array, and how many each has.
+
+        In each word the lowest-ranked neighbours are merged, leftmost first, until none can
+        be merged.  All words take their next merge together.
+        """
+        lengths = np.array([len(word) for word in words], np.int64)
+        text, word = np.frombuffer(b"".join(words), np.uint8), np.repeat(np.arange(len(words)), lengths)
+        ids = self.inner[text]
+        last = np.cumsum(lengths) - 1
+        ids[last] = self.final[text[last]]
+        parts = []
+        for long in np.flatnonzero(lengths > LONG_WORD):
+            parts.append((np.array(self._merge_long(ids[word == long].tolist())), long))
+        short = lengths[word] <= LONG_WORD
+        ids, word = ids[short], word[short]
+        done = [(x, np.full(len(x), long)) for x, long in parts]
+        best = self._merge_of(ids, word, np.arange(len(ids)))
+        while len(ids):
+            starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+            lowest = np.repeat(np.minimum.reduceat(best, starts), np.diff(np.r_[starts, len(ids)]))
+            over = lowest == _NO_MERGE
+            done.append((ids[over], word[over]))
+            ids, word, best, lowest = ids[~over], word[~over], best[~over], lowest[~over]
+            at = np.flatnonzero(best == lowest)
+            at = at[np.r_[True, word[at[1:]] != word[at[:-1]]]] if len(at) else at
+            ids[at] = best[at] & 0xFFFFFFFF
+            keep = np.ones(len(ids), bool)
+            keep[at + 1] = False
+            at = at - np.arange(len(at))
+            ids, word, best = ids[keep], word[keep], best[keep]
+            changed = np.concatenate([at, at[at > 0] - 1])
+            best[changed] = self._merge_of(ids, word, changed)
+        ids, word = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (list(zip(*done)) or ((), ())))
+        return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+    def _merge_of(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Merge of the ids at ``at`` and after it, if they belong to one word and have one."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        pair = ids[at] << 32 | ids[after]
+        found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        known = (self.pairs[found] == pair) & (word[at] == word[after]) & (after > at)
+        return np.where(known, self.merged[found], _NO_MERGE)
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same merges for one word, with the possible ones in a heap and removed ids marked by -1."""
+        rank, size = self.ranks.get, len(ids)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        waiting = [(best, i, i + 1, a, b) for i, (a, b) in enumerate(zip(ids, ids[1:])) if (best := rank(a << 32 | b)) is not None]
+        heapq.heapify(waiting)
         while waiting:
-            _, merged, left, right, a, b = heapq.heappop(waiting)
+            best, left, right, a, b = heapq.heappop(waiting)
             if ids[left] != a or after[left] != right or ids[right] != b:
                 continue
-            ids[left], ids[right] = merged, -1
+            ids[left], ids[right] = best & 0xFFFFFFFF, -1
             after[left] = follower = after[right]
             if follower < size:
                 before[follower] = left
-                if found := ranks.get((merged, ids[follower])):
-                    heapq.heappush(waiting, (*found, left, follower, merged, ids[follower]))
-            if (leader := before[left]) >= 0 and (found := ranks.get((ids[leader], merged))):
-                heapq.heappush(waiting, (*found, leader, left, ids[leader], merged))
+            for i, j in ((before[left], left), (left, follower)):
+                if i >= 0 and j < size and (best := rank(ids[i] << 32 | ids[j])) is not None:
+                    heapq.heappush(waiting, (best, i, j, ids[i], ids[j]))
         return [i for i in ids if i >= 0]
 
     def frequent_words(self) -> dict[bytes, list[int]]:
         """The words that training merged into one token, with their ids."""
         words = (token[: -len(WORD_END)] for token in self.tokens.values() if token.endswith(WORD_END))
         spelled = (bytes(self.byte_of[letter] for letter in word) for word in words)
-        return {word: self.encode(word) for word in spelled if word and 0 not in word}
+        known = [word for word in spelled if word and 0 not in word]
+        ids, sizes = self.encode(known)
+        return dict(zip(known, (x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1]))))
 
 
 class Encoder:
@@ -112,22 +165,33 @@ class Encoder:
             if i % 2:
                 found.append(" " + part)
             elif part:
-                if not part.isascii():
-                    part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-                found += SPLIT.findall(part.lower())
+                if part.isascii():
+                    found += SPLIT_ASCII.findall(part.lower())
+                else:
+                    found += SPLIT.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
         return found
 
     def learn(self, words: Iterable[str]) -> None:
         """Add the encodings of words to the recent ones."""
         new = [word for word in words if word not in self.recent]
-        spelled = [word.encode() for word in new]
-        for word, raw, number in zip(new, spelled, self.lexicon.lookup(spelled).tolist()):
+        numbers = self.lexicon.lookup([word.encode() for word in new]).tolist()
+        unseen = []
+        for word, number in zip(new, numbers):
             if word[0] == " ":
-                ids = [self.merges.special[word[1:]]]
+                self._keep(word, np.array([self.merges.special[word[1:]]]))
+            elif number >= 0:
+                self._keep(word, self.lexicon.ids_of(number))
             else:
-                ids = self.lexicon.ids_of(number).tolist() if number >= 0 else self.merges.encode(raw)
-            packed = b"".join(i.to_bytes(4, "little") for i in ids)
-            self.recent[word] = (packed, " ".join(map(self.merges.tokens.__getitem__, ids)))
+                unseen.append(word)
+        ids, sizes = self.merges.encode([word.encode() for word in unseen])
+        packed, tokens = ids.astype("<u4").tobytes(), [self.merges.tokens[i] for i in ids.tolist()]
+        end = 0
+        for word, size in zip(unseen, sizes.tolist()):
+            start, end = end, end + size
+            self.recent[word] = (packed[4 * start : 4 * end], " ".join(tokens[start:end]))
+
+    def _keep(self, word: str, ids: np.ndarray) -> None:
+        self.recent[word] = (ids.astype("<u4").tobytes(), " ".join([self.merges.tokens[i] for i in ids.tolist()]))
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, str]]:
         """Ids of each text as little-endian 32-bit integers, and the text they decode to."""
@@ -137,8 +201,8 @@ class Encoder:
         self.learn(set().union(*split))
         results = []
         for words in split:
-            pairs = [self.recent[word] for word in words]
-            results.append((b"".join([ids for ids, _ in pairs]), " ".join([text for _, text in pairs])))
+            ids, decoded = zip(*map(self.recent.__getitem__, words)) if words else ((), ())
+            results.append((b"".join(ids), " ".join(decoded)))
         return results
 
 
