@@ -100,9 +100,13 @@ def _powers_to(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each ``data[start:end]``, equal for spans that differ in A-Z case only."""
-    powers, inverse = _powers_to(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+class SpanHashes:
+    """64-bit hashes of spans of one piece, equal for spans that differ in A-Z case only."""
+
+    def __init__(self, data: np.ndarray):
+        powers, self.inverse = _powers_to(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))

@@ -31,17 +31,14 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Column, max_rows: int) -> DataFrame:
-    """``(text, label)`` of at most about ``max_rows`` labelled documents, in equal parts of both labels.
+    """``(text, label)`` of at most about ``max_rows`` labelled documents, chosen by a hash of their id.
 
-    Labelled ids are thinned by a hash of the id before any text is read, so the sample is
-    the same on every run.  Rows without an id or a label take no part; of repeated ids
-    the highest label counts.
+    The choice is made on the labels before any text is read and is the same on every run.
+    Rows without an id or a label take no part; of repeated ids the highest label counts.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & training)
     known = checkpointed(known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
-    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    share = F.lit(0.0)
-    for value, n in sizes.items():
-        share = F.when(F.col("label") == value, F.lit(min(1.0, max_rows / 2 / n))).otherwise(share)
+    share = max_rows / max(known.count(), 1)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) / float(1 << 20)
-    return docs.select("doc_id", "text").join(F.broadcast(known.where(draw < share)), "doc_id").select("text", "label")
+    chosen = known.where(draw < share) if share < 1 else known
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
