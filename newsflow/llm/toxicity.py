@@ -20,7 +20,7 @@ from newsflow.llm.tables import fold, labelled_sample
 from newsflow.sources.tables import load_table
 
 #: At most about this many labelled documents are read to learn the model.
-SAMPLE_ROWS = 8000
+SAMPLE_ROWS = 4000
 #: A token is described by its whole spelling and by its first bytes, if they occur in so many documents.
 BEGINNINGS, LEAST_DOCUMENTS = (4, 5, 6), 3
 #: Natural log of the odds against chance that make a spelling a toxic one in training.
@@ -157,13 +157,14 @@ def fit_tagger(sample: pa.Table) -> ToxicTagger:
     for piece in pieces(sample["text"].combine_chunks()):
         features, found = token_features(piece)
         documents += np.split(features, found.bounds[1:-1])
-    own = [np.unique(features) for features in documents]
+    sizes = np.array([len(x) for x in documents])
+    own = [np.unique(x) for x in documents]
+    features = np.concatenate(documents)
+    del documents
     known, place, n = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
     toxic = np.bincount(place, np.repeat(labels, [len(x) for x in own]), len(known))
     often = n >= LEAST_DOCUMENTS
     marks = known[often][beyond_chance(toxic[often], n[often], labels.mean())]
-    features = np.concatenate(documents)
-    sizes = np.array([len(x) for x in documents])
     tags = (np.isin(features, marks).any(1) & np.repeat(labels == 1, sizes)).astype(np.int64)
     if not tags.any():
         raise ValueError("too few toxic documents to tell which words make them so")
