@@ -157,7 +157,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     window, sorted.  Null and empty texts have no words; items without words and an empty
     benchmark match nothing; items without an id count as hits but are not listed.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(load_benchmark(benchmark, window))
+    search = contamination_of(benchmark, window)
+    return docs.select("doc_id", search("text").alias("found")).select("doc_id", "found.*")
+
+
+def contamination_of(benchmark: DataFrame, window: int = WINDOW):
+    """Column function from a text to its ``n_words``, ``n_hit`` and ``items``."""
+    shared = benchmark.sparkSession.sparkContext.broadcast(load_benchmark(benchmark, window))
 
     @arrow_udf("struct<n_words: long, n_hit: long, items: array<string>>")
     def search(texts: pa.Array) -> pa.Array:
@@ -172,7 +178,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
             ["n_words", "n_hit", "items"],
         )
 
-    return docs.select("doc_id", search("text").alias("found")).select("doc_id", "found.*")
+    return search
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows of ``docs``, all columns, in which no window of the benchmark occurs."""
+    return docs.where(contamination_of(benchmark, window)("text")["n_hit"] == 0)
 
 
 def run_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:

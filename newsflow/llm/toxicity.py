@@ -225,6 +225,11 @@ def toxicity_of(spark: SparkSession, tagger: ToxicTagger, threshold: float = 0.5
     return tag
 
 
+def drop_toxic(docs: DataFrame, tagger: ToxicTagger, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns, that score below ``threshold``."""
+    return docs.where(toxicity_of(docs.sparkSession, tagger)("text")["score"] < threshold)
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, training) -> ToxicTagger:
     """The tagger learned from a bounded sample of the labelled documents that ``training`` selects."""
     return fit_tagger(labelled_sample(docs, labels, "toxic", training, SAMPLE_ROWS).toArrow())
