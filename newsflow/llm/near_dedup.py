@@ -4,8 +4,8 @@ Documents that agree in a band of their MinHash signatures are candidates.  Thei
 signatures are compared batch by batch, and a pair is dropped as soon as it is improbable
 that it is similar enough.  Pairs that survive are verified on their full shingle sets.
 
-To keep large groups of copies cheap, a band's members are first compared with one of them
-only.  Where that leaves a bucket in one connected group nothing is left to find; in the
+To keep large groups of copies cheap, a band's members are first compared with two of them
+only, drawn anew for every band.  Where that leaves a bucket in one connected group nothing is left to find; in the
 other buckets all members of different groups are compared, in blocks of bounded size.
 """
 
@@ -162,8 +162,8 @@ def verify(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int) ->
 def pairs_across_groups(members: DataFrame) -> DataFrame:
     """Surviving pairs ``(a, b)`` of members of one bucket that belong to different groups.
 
-    ``members`` holds ``bucket, hub, size, node, root, bands, signature``; pairs with the hub
-    are known already.  A bucket of more than ``BLOCK`` members is split into blocks, and each
+    ``members`` holds ``bucket, hubs, size, node, root, bands, signature``; pairs with a
+    hub are known already.  A bucket of more than ``BLOCK`` members is split into blocks, and each
     pair of blocks is a unit of work; small buckets are gathered into units of similar size.
     A pair that shares several bands comes from the first of them only.
     """
@@ -178,7 +178,7 @@ def pairs_across_groups(members: DataFrame) -> DataFrame:
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         signatures, bands = as_matrix(rows["signature"]), np.stack(rows["bands"].to_list())
         group, nodes = pd.factorize(rows["root"])[0], rows["node"].to_numpy()
-        hub = (rows["node"] == rows["hub"]).to_numpy()
+        hub = np.array([node in hubs for node, hubs in zip(nodes, rows["hubs"].map(list))], bool)
         found = [(nodes[:0], nodes[:0])]
         for (bucket, low, high), places in rows.groupby(["bucket", "low", "high"]).indices.items():
             places = places[~hub[places]]
@@ -212,10 +212,14 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     )
     classes = checkpointed(classes)
     in_bands = classes.select("node", F.explode("bands").alias("bucket"))
-    buckets = in_bands.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    members = checkpointed(in_bands.join(buckets, "bucket"))
+    drawn = F.struct(F.xxhash64("bucket", "node"), "node")
+    buckets = in_bands.groupBy("bucket").agg(
+        F.array(F.min(drawn)["node"], F.max(drawn)["node"]).alias("hubs"), F.count("*").alias("size")
+    )
+    members = checkpointed(in_bands.join(buckets.where("size > 1"), "bucket"))
 
-    stars = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    stars = members.select("node", F.explode("hubs").alias("hub")).where("node <> hub")
+    stars = stars.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     for side in "ab":
         stars = stars.join(classes.select(F.col("node").alias(side), F.col("signature").alias(f"{side}_signature")), side)
     links = verify(stars.where(may_be_similar("a_signature", "b_signature")).select("a", "b"), classes, docs, width)
