@@ -149,12 +149,14 @@ def _fill(points: DataFrame, interpolate: bool) -> DataFrame:
     runs = _ticker_day_runs(points)
     gap = F.timestamp_diff("MINUTE", F.col("bar_ts"), F.col("_next_ts"))
     # Minute offsets from this point up to, not including, the next point of the day.
-    steps = F.when(F.col("_next_ts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), (gap - 1).cast("int")))
+    # Two points under a minute apart have no minute between them.
+    last = F.greatest(gap - 1, F.lit(0))
+    steps = F.when(F.col("_next_ts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), last.cast("int")))
     exploded = runs.select("ticker", "bar_ts", "price", "volume", "_next_price", gap.alias("_gap"),
                            F.explode(steps).alias("_k"))
     observed = F.col("_k") == 0
     if interpolate:
-        filled_price = F.col("price") + (F.col("_next_price") - F.col("price")) * F.col("_k") / F.col("_gap")
+        filled_price = F.col("price") + (F.col("_next_price") - F.col("price")) * F.col("_k") / F.nullif(F.col("_gap"), F.lit(0))
     else:
         filled_price = F.col("price")
     return exploded.select(

@@ -151,11 +151,11 @@ def live_news_poll(polls: DataFrame, pages: DataFrame, minutes: int = 15) -> Dat
     items = take_while_recent(explode_feed(polls), minutes).where(F.col("url").isNotNull())
     linked = pages.join(items.select("url").distinct(), "url", "left_semi")
     fetched = latest_fetches(parsed_pages(linked))
-    wire = meta_articles(fetched.where(F.parse_url("url", F.lit("HOST")) == WIRE.host)).select(
+    wire = meta_articles(fetched.where(F.try_parse_url("url", F.lit("HOST")) == WIRE.host)).select(
         "url", parse_wire_time("news_time").alias("news_time"), "news_title", "content", "keywords",
         F.lit(True).alias("_wire"),
     )
-    journal = body_articles(fetched.where(F.parse_url("url", F.lit("HOST")) == JOURNAL.host)).where(
+    journal = body_articles(fetched.where(F.try_parse_url("url", F.lit("HOST")) == JOURNAL.host)).where(
         reject_reason().isNull()
     ).select(
         "url", parse_byline_time("time_text").alias("news_time"), "news_title", "content", "keywords",

@@ -258,3 +258,12 @@ def test_row_ids_are_unique_and_stable_across_files(spark):
     again = {r.v: r.news_id for r in with_row_id(spark.read.parquet(path).where("k >= 0")).collect()}
     assert len(set(first.values())) == 40
     assert first == again
+
+
+@pytest.mark.parametrize("fill", [forward_fill_bars, interpolate_bars])
+def test_points_under_a_minute_apart_are_not_filled_between(spark, fill):
+    rows = [("A", "2023-03-07 10:00:00", 1.0, 5), ("A", "2023-03-07 10:00:30", 2.0, 5), ("A", "2023-03-07 10:02:30", 4.0, 5)]
+    points = spark.createDataFrame(rows, "ticker string, bar_ts string, price double, volume long")
+    filled = fill(points.withColumn("bar_ts", F.col("bar_ts").cast("timestamp_ntz"))).orderBy("bar_ts").collect()
+    assert [r.bar_ts.strftime("%H:%M:%S") for r in filled] == ["10:00:00", "10:00:30", "10:01:30", "10:02:30"]
+    assert [r.is_filled for r in filled] == [False, False, True, False]
