@@ -113,32 +113,31 @@ class ToxicTagger:
             self.document = self.document + np.linalg.solve(rows.T @ (rows * (score * (1 - score))[:, None]) + ridge, slope)
 
     @classmethod
-    def fit(cls, known: np.ndarray, features: np.ndarray, lengths: np.ndarray, tags: np.ndarray) -> ToxicTagger:
+    def fit(cls, known: np.ndarray, token: np.ndarray, place: np.ndarray, lengths: np.ndarray, tags: np.ndarray) -> ToxicTagger:
         """Maximise the likelihood of the tags, with adaptive gradient steps on all sequences.
 
         ``known`` are the features that any tagged token has; the others only ever speak
-        against a tag, which the bias does for them.
+        against a tag, which the bias does for them.  ``token`` has the feature ``known[place]``.
         """
         size = len(known)
-        place = np.minimum(np.searchsorted(known, features), size - 1)
-        token, kind = np.nonzero(known[place] == features)
-        place = place[token, kind]
         weights, bias, scores = np.zeros(size), -4.0, np.zeros((2, 2))
         slope, slope_bias, slope_links = np.full(size, 1e-8), 1e-8, np.full((2, 2), 1e-8)
         chain = Chain(lengths)
         inner = np.ones(len(tags), bool)
         inner[np.cumsum(lengths) - 1] = False
-        pairs = np.flatnonzero(inner)
-        seen = np.bincount(2 * tags[pairs] + tags[pairs + 1], minlength=4).reshape(2, 2)
+        seen = np.bincount((2 * tags[:-1] + tags[1:])[inner[:-1]], minlength=4).reshape(2, 2)
         for _ in range(STEPS):
             links = np.exp(scores)
             emission = np.exp(np.clip(bias + np.bincount(token, weights[place], len(tags)), -30, 30))
             before, after = chain.odds(emission, links)
             error = tags - 1 / (1 + 1 / (before * after))
             gradient = np.bincount(place, error[token], size) - PENALTY * weights
-            ahead = emission[pairs + 1] * after[pairs + 1]
-            joint = np.stack([np.ones(len(pairs)), ahead, before[pairs], before[pairs] * ahead]) * links.reshape(4, 1)
-            wanted = seen - (joint / joint.sum(0)).sum(1).reshape(2, 2)
+            emission *= after
+            ahead, before = emission[1:][inner[:-1]], before[inner]
+            (stay, enter), (leave, go_on) = links
+            every = 1 / (stay + enter * ahead + before * (leave + go_on * ahead))
+            expected = [every.sum(), every @ ahead, every @ before, (every * before) @ ahead]
+            wanted = seen - links * np.reshape(expected, (2, 2))
             slope += gradient**2
             slope_bias += error.sum() ** 2
             slope_links += wanted**2
@@ -153,27 +152,48 @@ def fit_tagger(sample: pa.Table) -> ToxicTagger:
     labels = sample["label"].to_numpy()
     if not len(labels) or labels.min() == labels.max():
         raise ValueError("toxic and clean documents are both needed to learn from")
-    documents = []
+    features, own, sizes = [], [], []
     for piece in pieces(sample["text"].combine_chunks()):
-        features, found = token_features(piece)
-        documents += np.split(features, found.bounds[1:-1])
-    sizes = np.array([len(x) for x in documents])
-    own = [np.unique(x) for x in documents]
-    features = np.concatenate(documents)
-    del documents
-    known, place, n = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
-    toxic = np.bincount(place, np.repeat(labels, [len(x) for x in own]), len(known))
-    often = n >= LEAST_DOCUMENTS
-    marks = known[often][beyond_chance(toxic[often], n[often], labels.mean())]
-    tags = (np.isin(features, marks).any(1) & np.repeat(labels == 1, sizes)).astype(np.int64)
+        tokens, found = token_features(piece)
+        features.append(tokens)
+        sizes.append(np.diff(found.bounds))
+        own += [np.unique(x) for x in np.split(tokens, found.bounds[1:-1])]
+    features, sizes = np.concatenate(features), np.concatenate(sizes)
+    marks = toxic_features(own, labels)
+    del own
+    tags = np.zeros(len(features), bool)
+    for column in features.T:
+        tags |= np.isin(column, marks)
+    tags = (tags & np.repeat(labels == 1, sizes)).astype(np.int8)
     if not tags.any():
         raise ValueError("too few toxic documents to tell which words make them so")
     cuts = np.concatenate([np.r_[np.full(k // SEGMENT, SEGMENT), k % SEGMENT] for k in sizes])
-    tagger = ToxicTagger.fit(np.unique(features[tags == 1]), features, cuts[cuts > 0], tags)
-    tagger.fit_documents(tagger.marginals(tagger.emission(features), sizes), sizes, labels)
+    known = np.unique(features[tags == 1])
+    found = []
+    for column in features.T:
+        at = np.minimum(np.searchsorted(known, column), len(known) - 1)
+        token = np.flatnonzero(known[at] == column)
+        found.append((token, at[token]))
+    del features, column, at
+    token, place = (np.concatenate(x) for x in zip(*found))
+    tagger = ToxicTagger.fit(known, token, place, cuts[cuts > 0], tags)
+    emission = np.exp(np.clip(tagger.bias + np.bincount(token, tagger.weights[place], len(tags)), -30, 30))
+    tagger.fit_documents(tagger.marginals(emission, sizes), sizes, labels)
     return tagger
 
 
+def toxic_features(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Features that toxic documents have far beyond chance, from each document's distinct ones."""
+    marked = [x for x, label in zip(documents, labels) if label == 1]
+    candidates, toxic = np.unique(np.concatenate(marked), return_counts=True)
+    n = np.zeros(len(candidates), np.int64)
+    for own in documents:
+        at = np.minimum(np.searchsorted(candidates, own), len(candidates) - 1)
+        n[at[candidates[at] == own]] += 1
+    often = n >= LEAST_DOCUMENTS
+    return candidates[often][beyond_chance(toxic[often], n[often], labels.mean())]
+
+
 def beyond_chance(toxic: np.ndarray, n: np.ndarray, share: float) -> np.ndarray:
     """Whether so many of a feature's ``n`` documents are toxic that it can't be chance."""
     part = toxic / n
