@@ -15,6 +15,9 @@ from newsflow.functions.times import parse_news_time
 # Columns of a clean article, in order.
 CLEAN_COLUMNS = ("news_ts", "news_title", "keywords", "content", "url", "source")
 
+# The clean news table as a reader declares it.
+CLEAN_NEWS_SCHEMA = "news_ts timestamp_ntz, news_title string, keywords string, content string, url string, source string"
+
 # Raw article columns, in the order the readers return them.
 RAW_COLUMNS = (
     "file_name", "news_time", "news_title", "content", "keywords", "sector", "url", "source", "corrupt_record",

@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension side may have to be shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest size in bytes a join side may have to be shipped whole to every task.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join only when it provably holds at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for a broadcast join only when its rows hold at most ``max_bytes``.
 
-    The check reads at most ``max_rows + 1`` rows of the (small) dimension side.  Beyond
-    the bound the frame is returned unmarked, so the join falls back to a shuffle join
-    (which adaptive execution may still turn into a broadcast at run time).
+    ``df`` has flat columns; a text counts its bytes and every value 16 more.  Beyond the
+    bound the frame is returned unmarked, so the join falls back to a shuffle join (which
+    adaptive execution may still turn into a broadcast at run time).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    width = F.lit(16 * len(df.columns))
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            width = width + F.coalesce(F.octet_length(name), F.lit(0))
+    size = df.agg(F.sum(width.cast("bigint"))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def with_position(df: DataFrame, name: str = "pos") -> DataFrame:

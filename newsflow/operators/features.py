@@ -36,6 +36,12 @@ def tf_idf(df: DataFrame, tf_col: str = "tf", out: str = "tfidf") -> DataFrame:
     return IDF(inputCol=tf_col, outputCol=out, minDocFreq=0).fit(df).transform(df)
 
 
+def without_zeros(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out``: the sparse vectors of ``col`` without stored zeros (terms that every row has)."""
+    packed = VectorAssembler(inputCols=[col], outputCol=out).transform(df)
+    return packed.withColumn(out, F.col(out).alias(out, metadata={}))
+
+
 def vector_weights(col: str) -> F.Column:
     """A vector as a plain array of doubles in index order."""
     return vector_to_array(F.col(col), "float64")
@@ -63,10 +69,11 @@ def reduce_pca(df: DataFrame, k: int, features_col: str = "tfidf", out: str = "p
     """Project vectors onto their first ``k`` principal components.
 
     The covariance matrix is dense and square in the vector width, so the width must
-    be modest (a few thousand hashed buckets); ``k`` is capped by that width.
+    be modest (a few thousand hashed buckets) and at least ``k``.
     """
     width = df.select(features_col).first()
     if width is None:
         return df.withColumn(out, F.lit(None))
-    k = min(k, width[0].size)
+    if k > width[0].size:
+        raise ValueError(f"vectors of width {width[0].size} have no {k} components")
     return PCA(k=k, inputCol=features_col, outputCol=out).fit(df).transform(df)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.encoding import HORIZONS, average_price, relative_return
 from newsflow.functions.times import add_minutes, bar_timestamp
+from newsflow.operators.common import broadcast_if_small
 
 BAR_VALUE_COLUMNS = ("open_p", "high_p", "low_p", "close_p", "volume_p")
 
@@ -183,11 +184,16 @@ def interpolate_bars(points: DataFrame) -> DataFrame:
     return _fill(points, interpolate=True)
 
 
-def points_for_event_days(points: DataFrame, events: DataFrame, horizons: tuple[int, ...] = (0, *HORIZONS)) -> DataFrame:
-    """Only the points of ticker-days that some event's horizon falls on (a semi-join).
+def bars_for_events(bars: DataFrame, events: DataFrame, horizons: tuple[int, ...] = (0, *HORIZONS),
+                    by: str = "minute") -> DataFrame:
+    """Only the raw bars at a minute, or on a day (``by="day"``), that some event's horizon falls on.
 
-    Filling multiplies rows, so it is bounded to the days that can be looked up.
+    Articles touch few of all minutes, so this semi-join comes before any bar is shuffled.
+    ``events`` is read twice and should be materialised.
     """
-    days = horizon_targets(events, horizons).select("ticker", F.to_date("bar_ts").alias("_d")).distinct()
-    return points.join(days, (points["ticker"] == days["ticker"]) & (F.to_date(points["bar_ts"]) == days["_d"]),
-                       "left_semi")
+    def key(ts: str) -> F.Column:
+        return F.to_date(ts) if by == "day" else F.col(ts)
+
+    wanted = horizon_targets(events, horizons).select(F.col("ticker").alias("ticker_symbol"), key("bar_ts").alias("_at"))
+    dated = with_bar_ts(bars).withColumn("_at", key("bar_ts"))
+    return dated.join(broadcast_if_small(wanted.distinct()), ["ticker_symbol", "_at"], "left_semi").select(bars.columns)

@@ -20,6 +20,7 @@ from newsflow.functions.text import (
 )
 from newsflow.functions.times import add_minutes, parse_news_time
 from newsflow.operators.cleaning import (
+    CLEAN_NEWS_SCHEMA,
     clean_news,
     conform_news,
     drop_corrupt,
@@ -29,6 +30,8 @@ from newsflow.operators.cleaning import (
 )
 from newsflow.operators.stats import vocabulary_size
 from newsflow.plans import sql_parts
+from newsflow.session import scratch_path
+from newsflow.sources.sinks import write_json
 from newsflow.sources.tables import load_table
 
 
@@ -36,9 +39,14 @@ def _articles(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "articles")
 
 
-def run_clean_news(spark: SparkSession, root: str) -> DataFrame:
-    """Clean, time-stamped articles inside trading hours (10:00 to 15:59)."""
-    return clean_news(_articles(spark, root))
+def run_clean_news(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Append clean articles inside trading hours (10:00 to 15:59) to the clean news table.
+
+    Returns the table at ``out`` (JSON lines), by default a new one.
+    """
+    path = out or scratch_path(spark, "clean-news")
+    write_json(clean_news(_articles(spark, root)), path, "append")
+    return spark.read.schema(CLEAN_NEWS_SCHEMA).json(path)
 
 
 def run_drop_incomplete(spark: SparkSession, root: str, col: str = "keywords") -> DataFrame:

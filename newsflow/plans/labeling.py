@@ -8,12 +8,13 @@ Plan shape (one pass over each input):
 
 * articles: scan -> null filters -> id -> candidate terms -> explode distinct terms
 * join terms to the alias dictionary (broadcast when its size is checked small)
-* aggregate matches per article (map-side partial counts) -> one ticker per article
-* bars: scan -> parse minute -> aggregate per (ticker, minute) to drop repeats
+* aggregate matches per article (map-side partial counts) -> one ticker per article,
+  kept in the checkpoint folder: a few short columns per linked article
+* bars: scan -> parse minute -> keep the minutes (or, when filling, days) that some article
+  looks up -> aggregate per (ticker, minute) to drop repeats
 * explode five target minutes per event and equi-join on (ticker, minute)
 * aggregate per event back to one wide row, enrich with the taxonomy (broadcast)
-* finally re-attach title and content by ``news_id`` so the long text never rides
-  through the exploded term rows.
+* finally attach title and content, reading the text of labelled articles only.
 """
 
 from __future__ import annotations
@@ -22,15 +23,17 @@ from pyspark.sql import DataFrame
 
 from newsflow.functions.encoding import HORIZONS, label_return, one_hot_category, one_hot_sector
 from newsflow.operators.cleaning import conform_news
+from newsflow.operators.common import broadcast_if_small
 from newsflow.operators.linking import enrich_ticker_info, match_aliases, resolve_unique_ticker
 from newsflow.operators.prices import (
     align_horizons,
+    bars_for_events,
     forward_fill_bars,
-    points_for_event_days,
     price_at_horizons,
     price_points,
     with_returns,
 )
+from newsflow.session import checkpoint_root
 
 LABELED_COLUMNS = (
     "news_id", "news_ts", "news_title", "content", "ticker", "sector", "category",
@@ -64,9 +67,11 @@ def event_prices(events: DataFrame, bars: DataFrame, fill: bool = False) -> Data
     With ``fill`` the bars of the ticker-days that events look at are forward-filled
     first, so a quiet minute carries the last price of that day.
     """
-    points = price_points(bars)
+    checkpoint_root(events.sparkSession)
+    events = events.checkpoint()
+    points = price_points(bars_for_events(bars, events, by="day" if fill else "minute"))
     if fill:
-        points = forward_fill_bars(points_for_event_days(points, events)).drop("is_filled")
+        points = forward_fill_bars(points).drop("is_filled")
     long = price_at_horizons(events, points)
     wide = align_horizons(long, HORIZONS)
     return with_returns(wide, HORIZONS)
@@ -78,7 +83,7 @@ def news_event_panel(articles: DataFrame, aliases: DataFrame, bars: DataFrame) -
     return event_prices(events, bars).select(*PANEL_COLUMNS)
 
 
-def build_labeled_dataset(
+def labelled_events(
     articles: DataFrame,
     aliases: DataFrame,
     bars: DataFrame,
@@ -86,21 +91,29 @@ def build_labeled_dataset(
     fill: bool = False,
     threshold: float = 0.01,
 ) -> DataFrame:
-    """Labelled examples: one row per qualifying article, duplicates kept.
+    """Prices, returns, labels and sector of every qualifying article, without its text.
 
     An article qualifies when it parsed, has keywords and a time, matches exactly one
     dictionary row, has a price point at all five minutes and its ticker is in the
     taxonomy.  No trading-hours filter is applied here.
     """
-    news = linkable_articles(articles)
-    events = linked_events(news, aliases)
-    priced = event_prices(events, bars, fill=fill)
-    enriched = enrich_ticker_info(priced, ticker_info)
-    labelled = enriched.withColumns(
-        {f"label_{h}m": label_return(f"return_{h}m", threshold) for h in HORIZONS}
-    ).withColumns({
+    events = linked_events(linkable_articles(articles), aliases)
+    enriched = enrich_ticker_info(event_prices(events, bars, fill=fill), ticker_info)
+    return enriched.withColumns({f"label_{h}m": label_return(f"return_{h}m", threshold) for h in HORIZONS})
+
+
+def build_labeled_dataset(
+    articles: DataFrame,
+    aliases: DataFrame,
+    bars: DataFrame,
+    ticker_info: DataFrame,
+    fill: bool = False,
+    threshold: float = 0.01,
+) -> DataFrame:
+    """Labelled examples: one row per article that :func:`labelled_events` keeps, duplicates kept."""
+    labelled = labelled_events(articles, aliases, bars, ticker_info, fill, threshold).checkpoint()
+    text = linkable_articles(articles).select("news_id", "news_title", "content")
+    return text.join(broadcast_if_small(labelled), "news_id", "inner").withColumns({
         "sector_features": one_hot_sector("sector"),
         "category_features": one_hot_category("category"),
-    })
-    text = news.select("news_id", "news_title", "content")
-    return labelled.join(text, "news_id", "inner").select(*LABELED_COLUMNS)
+    }).select(*LABELED_COLUMNS)

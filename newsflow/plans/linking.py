@@ -17,6 +17,8 @@ from newsflow.operators.reports import match_report_lines
 from newsflow.operators.stats import ticker_day_matrix, ticker_mention_counts
 from newsflow.plans.labeling import linkable_articles, linked_events
 from newsflow.plans import sql_parts
+from newsflow.session import scratch_path
+from newsflow.sources.sinks import write_text_lines
 from newsflow.sources.tables import load_table
 
 
@@ -76,11 +78,14 @@ def report_lines(news: DataFrame, aliases: DataFrame, detail: bool = False) -> D
     return match_report_lines(matches, terms)
 
 
-def run_matched_ticker_report(spark: SparkSession, root: str, day: str = "2023-03-17", detail: bool = False) -> DataFrame:
-    """The match report of one day's articles: one line per article with a match."""
+def run_matched_ticker_report(spark: SparkSession, root: str, day: str = "2023-03-17", detail: bool = False,
+                              out: str | None = None) -> DataFrame:
+    """Write the match report of one day's articles as plain text: one line per article with a match."""
+    path = out or scratch_path(spark, "day-match-report")
     news, aliases = _news_and_aliases(spark, root)
     news = news.where(F.to_date("news_ts") == F.lit(day).cast("date"))
-    return report_lines(news, aliases, detail).select("line")
+    write_text_lines(report_lines(news, aliases, detail), path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
 
 
 def run_match_report_lines(spark: SparkSession, root: str, detail: bool = False) -> DataFrame:

@@ -27,6 +27,7 @@ from newsflow.operators.features import (
     tf_idf,
     vector_weights,
     with_tokens,
+    without_zeros,
 )
 from newsflow.operators.models import (
     LOGISTIC_MAX_ITER,
@@ -49,7 +50,7 @@ from newsflow.operators.models import (
 from newsflow.operators.stats import best_params
 from newsflow.plans import prices as prices_sql
 from newsflow.plans.labeling import build_labeled_dataset
-from newsflow.session import checkpoint_root, local_path
+from newsflow.session import checkpoint_root, local_path, scratch_path
 from newsflow.sources.tables import load_table
 
 LABEL_COLUMNS = tuple(f"label_{h}m" for h in HORIZONS)
@@ -89,10 +90,12 @@ def _features(labelled: DataFrame) -> DataFrame:
     return assemble_features(tf_idf(hashing_tf(with_tokens(labelled))))
 
 
-def run_tfidf_features(spark: SparkSession, root: str) -> DataFrame:
-    """TF-IDF of labelled article content with the labels."""
-    rows = tf_idf(hashing_tf(with_tokens(labelled_examples(spark, root))))
-    return rows.select("news_id", *LABEL_COLUMNS, F.col("tfidf").alias("features"))
+def run_tfidf_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the TF-IDF of labelled article content with the labels, as a Parquet table."""
+    path = out or scratch_path(spark, "tfidf-features")
+    rows = without_zeros(tf_idf(hashing_tf(with_tokens(labelled_examples(spark, root)))), "tfidf", "features")
+    rows.select("news_id", *LABEL_COLUMNS, "features").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_assemble_features(spark: SparkSession, root: str) -> DataFrame:

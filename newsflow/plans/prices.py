@@ -22,6 +22,8 @@ from newsflow.operators.prices import (
 from newsflow.operators.stats import decile_midpoints, fit_price_trend, preview
 from newsflow.plans.labeling import build_labeled_dataset, linkable_articles, linked_events, news_event_panel
 from newsflow.plans import sql_parts
+from newsflow.session import scratch_path
+from newsflow.sources.sinks import write_labeled_examples
 from newsflow.sources.tables import load_table
 
 BAR_COLUMNS = ("ticker_symbol", "stock_day", "stock_time", "open_p", "high_p", "low_p", "close_p", "volume_p")
@@ -156,16 +158,27 @@ def run_fit_price_trend(spark: SparkSession, root: str, by: str | None = None) -
     return fit_price_trend(_panel(spark, root), by)
 
 
-def run_build_labeled_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled examples from exact minute lookups."""
+def _write_labelled(spark: SparkSession, root: str, out: str | None, single_file: str | None, fill: bool) -> DataFrame:
     t = {n: load_table(spark, root, n) for n in ("articles", "aliases", "bars", "ticker_info")}
-    return build_labeled_dataset(t["articles"], t["aliases"], t["bars"], t["ticker_info"])
+    labelled = build_labeled_dataset(t["articles"], t["aliases"], t["bars"], t["ticker_info"], fill=fill)
+    write_labeled_examples(labelled, scratch_path(spark, "labelled") if out is None else out, single_file)
+    return labelled
 
 
-def run_build_labeled_dataset_filled(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled examples from forward-filled bars."""
-    t = {n: load_table(spark, root, n) for n in ("articles", "aliases", "bars", "ticker_info")}
-    return build_labeled_dataset(t["articles"], t["aliases"], t["bars"], t["ticker_info"], fill=True)
+def run_build_labeled_dataset(spark: SparkSession, root: str, out: str | None = None,
+                              single_file: str | None = None) -> DataFrame:
+    """Labelled examples from exact minute lookups.
+
+    They replace the JSON lines at ``out`` (by default a new folder) and, when
+    ``single_file`` names a folder, the one data file there.
+    """
+    return _write_labelled(spark, root, out, single_file, fill=False)
+
+
+def run_build_labeled_dataset_filled(spark: SparkSession, root: str, out: str | None = None,
+                                     single_file: str | None = None) -> DataFrame:
+    """Labelled examples from forward-filled bars, written like those from exact lookups."""
+    return _write_labelled(spark, root, out, single_file, fill=True)
 
 
 # DuckDB statements of what the jobs above return, over views named after the tables.

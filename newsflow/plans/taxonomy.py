@@ -8,6 +8,7 @@ from newsflow.functions.encoding import one_hot_category, one_hot_sector
 from newsflow.operators.dictionary import curate_aliases, patch_aliases, prune_aliases
 from newsflow.operators.stats import count_by, taxonomy_cardinality, taxonomy_stats, tickers_missing_sector
 from newsflow.plans import sql_parts
+from newsflow.session import scratch_path
 from newsflow.sources.tables import load_table
 
 
@@ -50,11 +51,16 @@ def run_one_hot_category(spark: SparkSession, root: str) -> DataFrame:
     return _info(spark, root).select("ticker", "category", one_hot_category("category").alias("category_features"))
 
 
-def run_alias_curation(spark: SparkSession, root: str) -> DataFrame:
-    """The curated alias dictionary: edits applied, stop-word entries dropped, ranked."""
-    return curate_aliases(
+def run_alias_curation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the curated alias dictionary: edits applied, stop-word entries dropped, ranked.
+
+    Returns the Parquet table at ``out``, which replaces an earlier one there.
+    """
+    path = out or scratch_path(spark, "curated-aliases")
+    curate_aliases(
         load_table(spark, root, "aliases"), load_table(spark, root, "alias_edits"), load_table(spark, root, "stop_words")
-    )
+    ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_patch_aliases(spark: SparkSession, root: str) -> DataFrame:

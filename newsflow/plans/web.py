@@ -1,8 +1,8 @@
 """Jobs over fetched pages and feed polls: archive backfills and the live poll.
 
-Pages are parsed once per job on the executors; choosing the latest successful fetch
-of a url, joining links to pages and splitting accepted from rejected articles are
-keyed DataFrame operations.
+The latest successful fetch of each linked url is chosen first; only these pages are parsed,
+once per job, and their fields are kept in the checkpoint folder.  Joining links to pages and
+splitting accepted from rejected articles are keyed DataFrame operations.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions.times import parse_byline_time, parse_wire_time, to_zone_wall_clock
+from newsflow.operators.common import broadcast_if_small
 from newsflow.operators.extract import (
     JOURNAL,
     WIRE,
@@ -20,11 +21,14 @@ from newsflow.operators.extract import (
     extract_meta_articles,
     filter_article_urls,
     meta_articles,
+    page_links,
     parsed_pages,
     reject_pages,
     reject_reason,
 )
 from newsflow.operators.feeds import explode_feed, filter_recent, take_while_recent
+from newsflow.session import checkpoint_root, scratch_path
+from newsflow.sources.sinks import write_json, write_news_batches
 from newsflow.sources.tables import load_table
 
 
@@ -36,14 +40,18 @@ def _polls(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "feed_polls")
 
 
-def latest_fetches(parsed: DataFrame) -> DataFrame:
-    """The latest successful fetch of each url (ties by the larger page id)."""
-    # A running maximum per url: a page fetched very many times never gathers its
-    # fetches in one place.
-    latest = parsed.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("_k"))
-    return parsed.join(
-        latest.select("url", F.col("_k.page_id").alias("page_id")), ["url", "page_id"], "left_semi"
+def latest_fetches(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """The latest successful fetch of each url in ``links`` (ties by the larger page id).
+
+    The choice reads urls, times and ids only.  A running maximum per url means that a page
+    fetched very many times never gathers its fetches in one place.
+    """
+    fetched = pages.where("status = 200").select("url", "fetched_at", "page_id")
+    latest = fetched.join(links.select("url").distinct(), "url", "left_semi").groupBy("url").agg(
+        F.max(F.struct("fetched_at", "page_id")).alias("latest")
     )
+    chosen = latest.select("latest.page_id").checkpoint()
+    return pages.join(broadcast_if_small(chosen), "page_id", "left_semi")
 
 
 def archive_day(url: F.Column, publisher_path: str) -> F.Column:
@@ -90,11 +98,12 @@ def run_archive_calendar(spark: SparkSession, root: str) -> DataFrame:
 def archive_links(pages: DataFrame, profile: str) -> DataFrame:
     """Links of archive index pages with the page's archive day: ``archive_day, pos, url``."""
     pub = WIRE if profile == "wire" else JOURNAL
-    links = extract_archive_links(pages, profile)
+    links = page_links(pages, profile)
     if profile == "wire":
         links = filter_article_urls(links)
-    idx = pages.select("page_id", archive_day(F.col("url"), pub.archive_path).alias("archive_day"))
-    return links.join(idx, "page_id", "inner").select("archive_day", "page_id", "pos", F.col("href").alias("url"))
+    return links.select(
+        archive_day(F.col("url"), pub.archive_path).alias("archive_day"), "page_id", "pos", F.col("href").alias("url")
+    )
 
 
 def wire_archive_backfill(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,9 +113,9 @@ def wire_archive_backfill(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     latest successful fetch yields all five fields, and ``archive_day, url, reason``
     for links with no fetched page or a failed extraction.
     """
-    links = archive_links(pages.where(F.col("url").rlike(r"/resources/archive/.*\d{8}\.html$")), "wire")
-    linked = pages.join(links.select("url").distinct(), "url", "left_semi")
-    fetched = latest_fetches(parsed_pages(linked))
+    checkpoint_root(pages.sparkSession)
+    links = archive_links(pages.where(F.col("url").rlike(r"/resources/archive/.*\d{8}\.html$")), "wire").checkpoint()
+    fetched = parsed_pages(latest_fetches(pages, links)).checkpoint()
     arts = meta_articles(fetched).select(
         "url", parse_wire_time("news_time").alias("news_time"), "news_title", "keywords", "sector", "content"
     )
@@ -124,9 +133,9 @@ def wire_archive_backfill(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def journal_archive_backfill(pages: DataFrame, separator: str = "") -> DataFrame:
     """Journal articles listed in archive pages, each accepted or given a rejection reason."""
-    links = archive_links(pages.where(F.col("url").rlike(r"/news/archive/\d{8}$")), "journal")
-    linked = pages.join(links.select("url").distinct(), "url", "left_semi")
-    arts = body_articles(latest_fetches(parsed_pages(linked, separator)))
+    checkpoint_root(pages.sparkSession)
+    links = archive_links(pages.where(F.col("url").rlike(r"/news/archive/\d{8}$")), "journal").checkpoint()
+    arts = body_articles(parsed_pages(latest_fetches(pages, links), separator).checkpoint())
     judged = arts.select(
         "url", parse_byline_time("time_text").alias("news_time"), "news_title", "keywords", "content",
         reject_reason().alias("_reason"), F.lit(True).alias("_found"),
@@ -148,9 +157,9 @@ def live_news_poll(polls: DataFrame, pages: DataFrame, minutes: int = 15) -> Dat
     their meta tags, journal pages by their body and must pass the acceptance rules;
     failures are dropped.  ``poll_minute`` is the poll time on the Eastern wall clock.
     """
-    items = take_while_recent(explode_feed(polls), minutes).where(F.col("url").isNotNull())
-    linked = pages.join(items.select("url").distinct(), "url", "left_semi")
-    fetched = latest_fetches(parsed_pages(linked))
+    checkpoint_root(pages.sparkSession)
+    items = take_while_recent(explode_feed(polls), minutes).where(F.col("url").isNotNull()).checkpoint()
+    fetched = parsed_pages(latest_fetches(pages, items)).checkpoint()
     wire = meta_articles(fetched.where(F.try_parse_url("url", F.lit("HOST")) == WIRE.host)).select(
         "url", parse_wire_time("news_time").alias("news_time"), "news_title", "content", "keywords",
         F.lit(True).alias("_wire"),
@@ -207,24 +216,58 @@ def run_parse_byline_time(spark: SparkSession, root: str) -> DataFrame:
     return b.select("page_id", "time_text", parse_byline_time("time_text").alias("news_ts"))
 
 
-def run_wire_archive_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Wire articles listed in the fetched archive pages."""
-    return wire_archive_backfill(_pages(spark, root))[0]
+WIRE_SCHEMA = ("archive_day date, url string, news_time timestamp_ntz, news_title string, keywords string, "
+               "sector string, content string")
+JOURNAL_SCHEMA = ("archive_day date, url string, news_time timestamp_ntz, news_title string, keywords string, "
+                  "content string, reject_reason string")
+POLL_SCHEMA = ("poll_minute timestamp_ntz, source string, news_time timestamp_ntz, news_title string, content string, "
+               "keywords string, url string")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Articles written in batch folders, without the folder value."""
+    return spark.read.schema(schema + ", batch string").json(path).drop("batch")
 
 
-def run_wire_backfill_failures(spark: SparkSession, root: str) -> DataFrame:
-    """Wire archive links that gave no article: no successful fetch, or a failed extraction."""
-    return wire_archive_backfill(_pages(spark, root))[1]
+def _write_wire_backfill(spark: SparkSession, root: str, out: str | None) -> str:
+    """Write ``articles`` (a folder per archive day) and ``failures`` below ``out``."""
+    path = out or scratch_path(spark, "wire-backfill")
+    articles, failures = wire_archive_backfill(_pages(spark, root))
+    write_news_batches(articles, f"{path}/articles", "day", "archive_day", mode="overwrite")
+    write_json(failures, f"{path}/failures", "overwrite")
+    return path
 
 
-def run_journal_archive_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Journal archive links, each with its article or a rejection reason."""
-    return journal_archive_backfill(_pages(spark, root))
+def run_wire_archive_backfill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the wire articles listed in the fetched archive pages by day, and the failed links beside them."""
+    return read_batches(spark, f"{_write_wire_backfill(spark, root, out)}/articles", WIRE_SCHEMA)
 
 
-def run_live_news_poll(spark: SparkSession, root: str) -> DataFrame:
-    """Fresh feed items extracted from their fetched pages."""
-    return live_news_poll(_polls(spark, root), _pages(spark, root))
+def run_wire_backfill_failures(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The same job's links that gave no article: no successful fetch, or a failed extraction."""
+    path = _write_wire_backfill(spark, root, out)
+    return spark.read.schema("archive_day date, url string, reason string").json(f"{path}/failures")
+
+
+def run_journal_archive_backfill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write journal articles by archive day, and rejected links with their reason to a quarantine folder.
+
+    Returns both: every archive link with its article or a rejection reason.
+    """
+    path = out or scratch_path(spark, "journal-backfill")
+    rows = journal_archive_backfill(_pages(spark, root))
+    accepted = rows.where("reject_reason IS NULL")
+    write_news_batches(accepted, f"{path}/articles", "day", "archive_day", mode="overwrite")
+    write_json(rows.where("reject_reason IS NOT NULL"), f"{path}/quarantine", "overwrite")
+    quarantine = spark.read.schema(JOURNAL_SCHEMA).json(f"{path}/quarantine")
+    return read_batches(spark, f"{path}/articles", JOURNAL_SCHEMA).unionByName(quarantine)
+
+
+def run_live_news_poll(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the fresh feed items, extracted from their fetched pages, into one folder per poll minute."""
+    path = out or scratch_path(spark, "live-news")
+    write_news_batches(live_news_poll(_polls(spark, root), _pages(spark, root)), path, "minute", "poll_minute")
+    return read_batches(spark, path, POLL_SCHEMA)
 
 
 def run_explode_feed(spark: SparkSession, root: str) -> DataFrame:

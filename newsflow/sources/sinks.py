@@ -18,14 +18,14 @@ def write_json(df: DataFrame, path: str, mode: str = "append") -> None:
     df.write.mode(mode).json(path)
 
 
-def write_json_single(df: DataFrame, path: str) -> None:
+def write_json_single(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Export a small result as exactly one JSON-lines data file in ``path``.
 
     An empty or missing path is an error raised before any work is done.
     """
     if not path or not str(path).strip():
         raise ValueError("write_json_single needs a non-empty output path")
-    df.repartition(1).write.mode("errorifexists").json(path)
+    df.repartition(1).write.mode(mode).json(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -50,11 +50,11 @@ def batch_key(by: str = "day", ts_col: str = "news_ts") -> F.Column:
 def write_news_batches(df: DataFrame, path: str, by: str = "day", ts_col: str = "news_ts", mode: str = "append") -> None:
     """Write articles as JSON lines into one folder per day or per minute (``batch=<value>``).
 
-    Every task writes its own rows into the folders they belong to; there is no shuffle
-    by batch value, so a day holding a large share of the rows is still written by all
-    tasks in parallel.
+    Rows are gathered by batch before writing, so a folder holds few files; adaptive
+    execution splits a batch that holds a large share of the rows over several tasks.
     """
-    df.withColumn("batch", batch_key(by, ts_col)).write.mode(mode).partitionBy("batch").json(path)
+    batches = df.withColumn("batch", batch_key(by, ts_col)).hint("rebalance", F.col("batch"))
+    batches.write.mode(mode).partitionBy("batch").json(path)
 
 
 # Stored field names of a labelled example (the flagship's columns renamed).
@@ -71,6 +71,15 @@ def stored_labeled_examples(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(k).alias(v) for k, v in LABELED_STORED_NAMES.items()])
 
 
-def write_labeled_examples(df: DataFrame, path: str) -> None:
-    """Replace the labelled-example set at ``path`` (JSON lines, stored field names)."""
-    write_json(stored_labeled_examples(df), path, "overwrite")
+def write_labeled_examples(df: DataFrame, path: str, single_file: str | None = None) -> None:
+    """Replace the labelled-example set at ``path`` (JSON lines, stored field names).
+
+    The same rows also replace what ``single_file`` holds, as exactly one data file, when
+    that folder is given.  An empty path is an error raised before anything is written.
+    """
+    if not path.strip() or (single_file is not None and not single_file.strip()):
+        raise ValueError("labelled examples need non-empty output paths")
+    stored = stored_labeled_examples(df)
+    write_json(stored, path, "overwrite")
+    if single_file is not None:
+        write_json_single(stored, single_file, "overwrite")
