@@ -33,26 +33,23 @@ def bar_prices(bars: DataFrame) -> DataFrame:
     )
 
 
-def price_points(bars: DataFrame) -> DataFrame:
-    """Usable price points ``(ticker, bar_ts, price, volume)``.
+def usable_bar() -> F.Column:
+    """Whether a bar has a parsable time and four prices."""
+    return F.greatest(*[F.col(c).isNull() for c in ("bar_ts", *BAR_VALUE_COLUMNS[:4])]) == F.lit(False)
 
-    Bars need a parsable time and four prices.  Exact repeats count once; a
-    ``(ticker, minute)`` holding two different rows is ambiguous and yields no point.
-    The test compares the smallest and largest row of each key, which aggregates
-    map-side, so a heavily repeated key never gathers its rows in one place.
+
+def minute_points(usable: DataFrame, same_text: bool) -> DataFrame:
+    """``(ticker, bar_ts, price, volume, agree)`` per ticker and time of usable bars.
+
+    ``agree`` tells whether all bars of the key hold the same values (and, with
+    ``same_text``, write the time alike).  The test compares the smallest and largest value
+    of each column, which aggregates map-side, so a heavily repeated key never gathers its
+    rows in one place.
     """
-    b = with_bar_ts(bars).where(
-        F.col("bar_ts").isNotNull()
-        & F.col("open_p").isNotNull() & F.col("high_p").isNotNull()
-        & F.col("low_p").isNotNull() & F.col("close_p").isNotNull()
-    )
-    # Per key, the smallest and largest value of every column: all equal means every row
-    # is an exact repeat.  Numeric columns are compared directly, the time text through a
-    # 64-bit hash, so the aggregation keeps fixed-width buffers and runs as a hash
-    # aggregate with map-side partial results.
-    checks = [F.xxhash64("stock_time").alias("_t"), *[F.col(c) for c in BAR_VALUE_COLUMNS]]
-    names = ["_t", *BAR_VALUE_COLUMNS]
-    g = b.select(F.col("ticker_symbol").alias("ticker"), "bar_ts", *checks).groupBy("ticker", "bar_ts").agg(
+    # The time text is compared through a 64-bit hash, so the aggregation keeps fixed-width
+    # buffers and runs as a hash aggregate.
+    names = [*BAR_VALUE_COLUMNS, *(["_t"] if same_text else [])]
+    g = usable.withColumn("_t", F.xxhash64("stock_time")).groupBy(F.col("ticker_symbol").alias("ticker"), "bar_ts").agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.min(c).alias(f"lo_{c}") for c in names], *[F.max(c).alias(f"hi_{c}") for c in names],
         *[F.count(c).alias(f"nn_{c}") for c in names],
@@ -62,11 +59,37 @@ def price_points(bars: DataFrame) -> DataFrame:
     for c in names:
         all_or_none = (F.col(f"nn_{c}") == 0) | (F.col(f"nn_{c}") == F.col("_n"))
         same = same & F.col(f"lo_{c}").eqNullSafe(F.col(f"hi_{c}")) & all_or_none
-    return g.where(same).select(
+    return g.select(
         "ticker", "bar_ts",
         average_price("lo_open_p", "lo_high_p", "lo_low_p", "lo_close_p").alias("price"),
-        F.col("lo_volume_p").cast("bigint").alias("volume"),
+        F.col("lo_volume_p").cast("bigint").alias("volume"), same.alias("agree"),
+    )
+
+
+def price_points(bars: DataFrame) -> DataFrame:
+    """Usable price points ``(ticker, bar_ts, price, volume)``.
+
+    Bars need a parsable time and four prices.  Exact repeats count once; a
+    ``(ticker, minute)`` holding two different rows is ambiguous and yields no point.
+    """
+    return minute_points(with_bar_ts(bars).where(usable_bar()), same_text=True).where("agree").drop("agree")
+
+
+def clean_prices(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The price table ``(ticker, bar_ts, price, volume)`` and the bars set aside, with a ``reason``.
+
+    A bar is set aside for a time that doesn't parse (``bad_time``), a missing price
+    (``no_price``) or because bars of its ticker and time differ in a value (``conflict``).
+    """
+    dated = with_bar_ts(bars)
+    usable = dated.where(usable_bar())
+    points = minute_points(usable, same_text=False)
+    faulty = dated.where(~usable_bar()).withColumn(
+        "reason", F.when(F.col("bar_ts").isNull(), F.lit("bad_time")).otherwise(F.lit("no_price"))
     )
+    disputed = points.where("NOT agree").select(F.col("ticker").alias("ticker_symbol"), "bar_ts")
+    conflicts = usable.join(disputed, ["ticker_symbol", "bar_ts"], "left_semi").withColumn("reason", F.lit("conflict"))
+    return points.where("agree").drop("agree"), faulty.unionByName(conflicts).drop("bar_ts")
 
 
 def events_with_time(resolved: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from newsflow.operators.linking import match_aliases
 from newsflow.operators.prices import (
     align_horizons,
     bar_prices,
+    clean_prices,
     forward_fill_bars,
     interpolate_bars,
     join_news_bars,
@@ -80,6 +81,15 @@ def run_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return preview(_bars(spark, root), n, list(BAR_COLUMNS))
 
 
+def run_clean_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the price table, and the unusable bars with their reason beside it (``prices``, ``set_aside``)."""
+    path = out or scratch_path(spark, "clean-prices")
+    prices, aside = clean_prices(_bars(spark, root))
+    prices.write.mode("overwrite").parquet(f"{path}/prices")
+    aside.write.mode("overwrite").parquet(f"{path}/set_aside")
+    return spark.read.parquet(f"{path}/prices")
+
+
 def run_price_at_event(spark: SparkSession, root: str) -> DataFrame:
     """Price and volume of each singly-linked article's ticker at its publication minute."""
     return price_at_event(_events(spark, root), price_points(_bars(spark, root)))
@@ -182,6 +192,14 @@ def run_build_labeled_dataset_filled(spark: SparkSession, root: str, out: str |
 
 
 # DuckDB statements of what the jobs above return, over views named after the tables.
+CLEAN_PRICES_SQL = f"""
+WITH b AS (SELECT *, {sql_parts.bar_ts('stock_day', 'stock_time')} AS bar_ts FROM bars),
+d AS (SELECT DISTINCT ticker_symbol AS ticker, bar_ts, open_p, high_p, low_p, close_p, volume_p FROM b
+      WHERE bar_ts IS NOT NULL AND open_p + high_p + low_p + close_p IS NOT NULL)
+SELECT ticker, bar_ts, any_value((open_p + high_p + low_p + close_p) / 4) AS price, any_value(volume_p)::BIGINT AS volume
+FROM d GROUP BY ticker, bar_ts HAVING count(*) = 1
+"""
+
 _LINKED = sql_parts.with_ctes(sql_parts.NEWS_CTE, sql_parts.MATCHES_CTE, sql_parts.EVENTS_CTE, sql_parts.POINTS_CTE)
 _WIDE = sql_parts.with_ctes(
     sql_parts.NEWS_CTE, sql_parts.MATCHES_CTE, sql_parts.EVENTS_CTE, sql_parts.POINTS_CTE, sql_parts.WIDE_CTE
