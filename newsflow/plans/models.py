@@ -94,7 +94,7 @@ def run_tfidf_features(spark: SparkSession, root: str, out: str | None = None) -
     """Write the TF-IDF of labelled article content with the labels, as a Parquet table."""
     path = out or scratch_path(spark, "tfidf-features")
     rows = without_zeros(tf_idf(hashing_tf(with_tokens(labelled_examples(spark, root)))), "tfidf", "features")
-    rows.select("news_id", *LABEL_COLUMNS, "features").write.mode("overwrite").parquet(path)
+    rows.select("news_id", *LABEL_COLUMNS, "features").write.parquet(path)
     return spark.read.parquet(path)
 
 

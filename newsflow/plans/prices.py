@@ -85,8 +85,8 @@ def run_clean_prices(spark: SparkSession, root: str, out: str | None = None) ->
     """Write the price table, and the unusable bars with their reason beside it (``prices``, ``set_aside``)."""
     path = out or scratch_path(spark, "clean-prices")
     prices, aside = clean_prices(_bars(spark, root))
-    prices.write.mode("overwrite").parquet(f"{path}/prices")
-    aside.write.mode("overwrite").parquet(f"{path}/set_aside")
+    prices.write.parquet(f"{path}/prices")
+    aside.write.parquet(f"{path}/set_aside")
     return spark.read.parquet(f"{path}/prices")
 
 

@@ -54,12 +54,12 @@ def run_one_hot_category(spark: SparkSession, root: str) -> DataFrame:
 def run_alias_curation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the curated alias dictionary: edits applied, stop-word entries dropped, ranked.
 
-    Returns the Parquet table at ``out``, which replaces an earlier one there.
+    Returns the Parquet table at ``out``, a folder that must not exist yet.
     """
     path = out or scratch_path(spark, "curated-aliases")
     curate_aliases(
         load_table(spark, root, "aliases"), load_table(spark, root, "alias_edits"), load_table(spark, root, "stop_words")
-    ).write.mode("overwrite").parquet(path)
+    ).write.parquet(path)
     return spark.read.parquet(path)
 
 

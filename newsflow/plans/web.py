@@ -233,8 +233,8 @@ def _write_wire_backfill(spark: SparkSession, root: str, out: str | None) -> str
     """Write ``articles`` (a folder per archive day) and ``failures`` below ``out``."""
     path = out or scratch_path(spark, "wire-backfill")
     articles, failures = wire_archive_backfill(_pages(spark, root))
-    write_news_batches(articles, f"{path}/articles", "day", "archive_day", mode="overwrite")
-    write_json(failures, f"{path}/failures", "overwrite")
+    write_news_batches(articles, f"{path}/articles", "day", "archive_day", mode="errorifexists")
+    write_json(failures, f"{path}/failures", "append")
     return path
 
 
@@ -257,8 +257,8 @@ def run_journal_archive_backfill(spark: SparkSession, root: str, out: str | None
     path = out or scratch_path(spark, "journal-backfill")
     rows = journal_archive_backfill(_pages(spark, root))
     accepted = rows.where("reject_reason IS NULL")
-    write_news_batches(accepted, f"{path}/articles", "day", "archive_day", mode="overwrite")
-    write_json(rows.where("reject_reason IS NOT NULL"), f"{path}/quarantine", "overwrite")
+    write_news_batches(accepted, f"{path}/articles", "day", "archive_day", mode="errorifexists")
+    write_json(rows.where("reject_reason IS NOT NULL"), f"{path}/quarantine", "append")
     quarantine = spark.read.schema(JOURNAL_SCHEMA).json(f"{path}/quarantine")
     return read_batches(spark, f"{path}/articles", JOURNAL_SCHEMA).unionByName(quarantine)
 
