@@ -186,6 +186,8 @@ def toxic_features(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarra
     """Features that toxic documents have far beyond chance, from each document's distinct ones."""
     marked = [x for x, label in zip(documents, labels) if label == 1]
     candidates, toxic = np.unique(np.concatenate(marked), return_counts=True)
+    if not len(candidates):
+        return candidates
     n = np.zeros(len(candidates), np.int64)
     for own in documents:
         at = np.minimum(np.searchsorted(candidates, own), len(candidates) - 1)
