@@ -7,7 +7,7 @@ towards the scan (the null tests become Parquet filters).
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions.times import parse_news_time
@@ -37,26 +37,50 @@ def drop_corrupt(df: DataFrame, corrupt_col: str = "corrupt_record") -> DataFram
 
 
 def with_row_id(df: DataFrame, name: str = "news_id") -> DataFrame:
-    """Add a 64-bit id unique across rows, equal rows included, with no shuffle.
-
-    For a file scan the id is the row's position inside its file (``_metadata.row_index``),
-    plus the file's ordinal in the sorted input file list shifted left by 36 bits when
-    there are several files.  It is the same on every run and for every split of the
-    files, so recomputing a lost partition gives the same ids.  Frames that do not come
-    from files fall back to ``monotonically_increasing_id``.
+    """Add a 64-bit id unique across rows, equal rows included, without shuffling the rows.
+
+    For a file scan the id is the row's position inside its file, plus the file's ordinal
+    in the sorted input file list shifted left by 36 bits when there are several files.  It
+    is the same on every run and for every split of the files, so recomputing a lost
+    partition gives the same ids.  Parquet knows the positions; for text formats the rows of
+    each split are counted first.  Frames that do not come from files fall back to
+    ``monotonically_increasing_id``.
     """
     try:
-        meta = df.select("*", F.col("_metadata.file_path").alias("_fp"), F.col("_metadata.row_index").alias("_ri"))
+        placed = df.select("*", _file_path().alias("_path"), F.col("_metadata.row_index").alias("_ri"))
     except AnalysisException:
-        return df.withColumn(name, F.monotonically_increasing_id())
+        try:
+            placed = _with_position_in_file(df)
+        except AnalysisException:
+            return df.withColumn(name, F.monotonically_increasing_id())
     files = sorted({_normal_path(p) for p in df.inputFiles()})
     if len(files) <= 1:
-        return meta.withColumn(name, F.col("_ri")).drop("_fp", "_ri")
+        return placed.withColumn(name, F.col("_ri")).drop("_path", "_ri")
     # One row per input file: the file list the driver already holds for planning.
     ordinals = df.sparkSession.createDataFrame([(p, i) for i, p in enumerate(files)], "_path string, _ord bigint")
-    keyed = meta.withColumn("_path", F.regexp_replace("_fp", "^file:/+", "/"))
-    joined = keyed.join(F.broadcast(ordinals), "_path", "left")
-    return joined.withColumn(name, F.shiftleft(F.col("_ord"), 36) + F.col("_ri")).drop("_fp", "_ri", "_path", "_ord")
+    joined = placed.join(F.broadcast(ordinals), "_path", "left")
+    return joined.withColumn(name, F.shiftleft(F.col("_ord"), 36) + F.col("_ri")).drop("_path", "_ri", "_ord")
+
+
+def _with_position_in_file(df: DataFrame) -> DataFrame:
+    """Add ``_path`` and ``_ri``, the position in its file, to rows read from splittable text files.
+
+    A task numbers its rows in reading order; the numbers of a split start anew from the count
+    of rows in the splits before it.  There is one such offset per split, not per row.
+    """
+    numbered = df.select(
+        "*", _file_path().alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_number"),
+    )
+    splits = numbered.groupBy("_path", "_start").agg(F.min("_number").alias("_first"), F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.partitionBy("_path").orderBy("_start")) - F.col("_rows")
+    splits = splits.select("_path", "_start", (before - F.col("_first")).alias("_shift"))
+    placed = numbered.join(F.broadcast(splits), ["_path", "_start"])
+    return placed.withColumn("_ri", F.col("_number") + F.col("_shift")).drop("_start", "_number", "_shift")
+
+
+def _file_path() -> Column:
+    return F.regexp_replace("_metadata.file_path", "^file:/+", "/")
 
 
 def _normal_path(p: str) -> str:

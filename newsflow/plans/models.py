@@ -9,7 +9,6 @@ the linking and price lookups.
 from __future__ import annotations
 
 import hashlib
-import os
 from multiprocessing.pool import ThreadPool
 
 from pyspark.errors import AnalysisException
@@ -50,8 +49,8 @@ from newsflow.operators.models import (
 from newsflow.operators.stats import best_params
 from newsflow.plans import prices as prices_sql
 from newsflow.plans.labeling import build_labeled_dataset
-from newsflow.session import checkpoint_root, local_path, scratch_path
-from newsflow.sources.tables import load_table
+from newsflow.session import checkpoint_root, scratch_path
+from newsflow.sources.tables import load_table, table_path
 
 LABEL_COLUMNS = tuple(f"label_{h}m" for h in HORIZONS)
 
@@ -183,61 +182,76 @@ def run_evaluate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _input_signature(spark: SparkSession, root: str) -> str:
-    """A digest of the labelled set's input files (paths, sizes, modification times)."""
-    parts = []
-    for name in ("articles", "aliases", "bars", "ticker_info"):
-        for f in sorted(load_table(spark, root, name).inputFiles()):
-            p = local_path(f)
-            st = os.stat(p) if os.path.exists(p) else None
-            parts.append(f"{f}:{st.st_size if st else ''}:{st.st_mtime_ns if st else ''}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    """A digest of the labelled set's input files: paths, sizes and modification times.
+
+    Spark's file source lists them, so it works on any storage that the tables are on;
+    the files' content isn't read.
+    """
+    paths = [table_path(root, n) for n in ("articles", "aliases", "bars", "ticker_info")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    digest = files.agg(F.count("*").alias("n"), F.sum(file).alias("sum")).first()
+    return hashlib.sha1(f"{digest['n']}:{digest['sum']}".encode()).hexdigest()[:16]
 
 
 TUNING_SCHEMA = ("grid_pos int, elastic_net double, reg_param double, mean_metric double, chosen boolean, "
                  "labels array<string>")
 
 
-def tuned_model(spark: SparkSession, root: str, label_col: str = "label_7m", seed: int = 42,
-                labelled: DataFrame | None = None) -> TunedModel:
-    """The tuned classifier for one label, fitted once and kept in the shared checkpoint folder.
-
-    The model and its tuning table are saved under a key made of the input files, the
-    label and the seed; later jobs on the same inputs load them instead of tuning again.
-    """
-    key = f"{_input_signature(spark, root)}-{label_col}-{seed}-{LOGISTIC_MAX_ITER}"
-    base = f"{checkpoint_root(spark).rstrip('/')}/newsflow-models/{key}"
-    try:
-        rows = spark.read.schema(TUNING_SCHEMA).json(f"{base}/tuning").orderBy("grid_pos").collect()
-    except AnalysisException:
-        rows = []
-    if rows:
-        grid = [(r.grid_pos, r.elastic_net, r.reg_param, r.mean_metric) for r in rows]
-        best = next(r.grid_pos for r in rows if r.chosen)
-        labels = list(rows[0].labels)
-        ovr = OneVsRestModel.load(f"{base}/model/ovr", len(labels), LogisticRegressionModel)
-        return TunedModel(PipelineModel.load(f"{base}/model/features"), ovr, labels, grid, best)
-    train, _ = _split(spark, root, label_col, seed, labelled)
-    tuned = tune_logistic_ovr(train, label_col, seed=seed)
-    tuned.save(f"{base}/model")
+def save_tuned(spark: SparkSession, tuned: TunedModel, path: str) -> None:
+    """Save a tuned classifier and its tuning table, the chosen point marked, in a new folder."""
+    tuned.save(f"{path}/model")
     table = _cv_table(spark, tuned).select(
         "*", (F.col("grid_pos") == F.lit(tuned.best_pos)).alias("chosen"),
         F.array(*[F.lit(x) for x in tuned.labels]).alias("labels"),
     )
     # Written last: its presence means the model beside it is complete.
-    table.coalesce(1).write.mode("overwrite").json(f"{base}/tuning")
+    table.coalesce(1).write.mode("overwrite").json(f"{path}/tuning")
+
+
+def load_tuned(spark: SparkSession, path: str) -> TunedModel | None:
+    """The classifier that :func:`save_tuned` left at ``path``; None if there is no complete one."""
+    try:
+        rows = spark.read.schema(TUNING_SCHEMA).json(f"{path}/tuning").orderBy("grid_pos").collect()
+    except AnalysisException:
+        return None
+    if not rows:
+        return None
+    grid = [(r.grid_pos, r.elastic_net, r.reg_param, r.mean_metric) for r in rows]
+    labels = list(rows[0].labels)
+    ovr = OneVsRestModel.load(f"{path}/model/ovr", len(labels), LogisticRegressionModel)
+    best = next(r.grid_pos for r in rows if r.chosen)
+    return TunedModel(PipelineModel.load(f"{path}/model/features"), ovr, labels, grid, best)
+
+
+def tuned_model(spark: SparkSession, root: str, label_col: str = "label_7m", seed: int = 42,
+                labelled: DataFrame | None = None, models: str | None = None) -> TunedModel:
+    """The tuned classifier for one label, fitted once per state of the input files.
+
+    It is saved in the folder ``models`` under a key made of the input files' state, the label
+    and the seed, and loaded from there while those stay the same.  Give a lasting folder to
+    share models between applications; by default they live in this one's checkpoint folder.
+    """
+    key = f"{_input_signature(spark, root)}-{label_col}-{seed}-{LOGISTIC_MAX_ITER}"
+    path = f"{(models or checkpoint_root(spark) + '/newsflow-models').rstrip('/')}/{key}"
+    tuned = load_tuned(spark, path)
+    if tuned is None:
+        train, _ = _split(spark, root, label_col, seed, labelled)
+        tuned = tune_logistic_ovr(train, label_col, seed=seed)
+        save_tuned(spark, tuned, path)
     return tuned
 
 
 def train_and_evaluate(spark: SparkSession, root: str, label_col: str = "label_7m", seed: int = 42,
-                       labelled: DataFrame | None = None) -> DataFrame:
+                       labelled: DataFrame | None = None, models: str | None = None) -> DataFrame:
     """Tune on the training split, refit, score the test split and report metrics.
 
     Metric rows: accuracy, weighted precision / recall / F1, test_rows and the test
     share of the most frequent label (majority_share).  The tuned model and its tuning
-    table (chosen point marked) are saved in the shared checkpoint folder.
+    table are saved in the folder ``models`` (see :func:`tuned_model`).
     """
     labelled = labelled if labelled is not None else labelled_examples(spark, root)
-    tuned = tuned_model(spark, root, label_col, seed, labelled)
+    tuned = tuned_model(spark, root, label_col, seed, labelled, models)
     _, test = _split(spark, root, label_col, seed, labelled)
     pred = decoded_predictions(tuned, test, label_col)
     metrics = evaluate(pred.select(F.col(label_col).alias("label"), "prediction")).where(
@@ -252,9 +266,9 @@ def train_and_evaluate(spark: SparkSession, root: str, label_col: str = "label_7
     return metrics.unionByName(extra)
 
 
-def run_train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
+def run_train_and_evaluate(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     """Held-out metrics of the tuned 7-minute text classifier; the model is saved."""
-    return train_and_evaluate(spark, root, "label_7m")
+    return train_and_evaluate(spark, root, "label_7m", models=models)
 
 
 def run_compare_horizons(spark: SparkSession, root: str) -> DataFrame:
@@ -278,8 +292,9 @@ def run_compare_horizons(spark: SparkSession, root: str) -> DataFrame:
     return out.select("horizon_min", "accuracy", "test_rows", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def _tree_predictions(spark: SparkSession, root: str, kind: str, label_col: str = "label_15m") -> DataFrame:
-    rows = prepare(labelled_examples(spark, root), label_col)
+def tree_predictions(labelled: DataFrame, kind: str, label_col: str = "label_15m") -> DataFrame:
+    """``(news_id, label, prediction)`` of held-out rows by a ``forest`` or ``boosted`` trees."""
+    rows = prepare(labelled, label_col)
     indexed, labels = index_labels(indexed_features(rows), label_col)
     split = split_train_test(indexed)
     train = right_sized(split.where(F.col("split") == "train")).cache()
@@ -295,12 +310,12 @@ def _tree_predictions(spark: SparkSession, root: str, kind: str, label_col: str
 
 def run_train_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """Held-out 15-minute label predictions of a 10-tree random forest."""
-    return _tree_predictions(spark, root, "forest")
+    return tree_predictions(labelled_examples(spark, root), "forest")
 
 
 def run_train_gbt(spark: SparkSession, root: str) -> DataFrame:
     """Held-out 15-minute label predictions of one-vs-rest boosted trees (5 rounds)."""
-    return _tree_predictions(spark, root, "boosted")
+    return tree_predictions(labelled_examples(spark, root), "boosted")
 
 
 # DuckDB statement of the metrics job above: the 15-minute label scored as a prediction

@@ -24,6 +24,9 @@ from newsflow.operators.feeds import explode_feed, filter_recent
 
 POLL_SCHEMA = "poll_id bigint, source string, polled_at timestamp, payload string"
 SIGHTING_SCHEMA = "source string, url string, published_at timestamp, first_polled_at timestamp"
+# The same inside the stateful step: times as microseconds, since pandas keeps them as local
+# times and so can't tell the two hours apart that a clock change repeats.
+STATE_OUTPUT_SCHEMA = "source string, url string, published_at bigint, first_polled_at bigint"
 
 
 def read_poll_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,14 +53,16 @@ def _first_sighting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
 def first_sightings(polls: DataFrame, minutes: int = 15) -> DataFrame:
     """``source, url, published_at, first_polled_at`` for each fresh item, once per source."""
     items = filter_recent(explode_feed(polls), minutes).where(F.col("url").isNotNull())
-    keyed = items.select("source", "url", "published_at", "polled_at", "pos", "poll_id")
-    return keyed.groupBy("source", "url").applyInPandasWithState(
+    times = [F.unix_micros(c).alias(c) for c in ("published_at", "polled_at")]
+    found = items.select("source", "url", *times, "pos", "poll_id").groupBy("source", "url").applyInPandasWithState(
         _first_sighting,
-        outputStructType=SIGHTING_SCHEMA,
+        outputStructType=STATE_OUTPUT_SCHEMA,
         stateStructType="seen boolean",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    times = [F.timestamp_micros(c).alias(c) for c in ("published_at", "first_polled_at")]
+    return found.select("source", "url", *times)
 
 
 def start_feed_sightings(

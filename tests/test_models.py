@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsflow.operators.models import (
@@ -14,6 +15,9 @@ from newsflow.operators.models import (
     split_train_test,
     tune_logistic_ovr,
 )
+from newsflow.plans.models import _input_signature, load_tuned, save_tuned, tree_predictions
+from newsflow.session import scratch_path
+from newsflow.sources.tables import table_path
 
 WORDS = {1.0: ["slump", "plunge", "cut"], 2.0: ["steady", "holds", "flat"], 3.0: ["soars", "beats", "jumps"]}
 
@@ -41,6 +45,12 @@ def test_tuned_classifier_beats_the_majority_on_a_planted_signal(spark):
     tuned = tune_logistic_ovr(train, "label_7m")
     assert len(tuned.grid) == 6 and [g[0] for g in tuned.grid] == list(range(6))
     assert tuned.grid[tuned.best_pos][3] == max(g[3] for g in tuned.grid)
+    path = scratch_path(spark, "tuned")
+    assert load_tuned(spark, path) is None
+    save_tuned(spark, tuned, path)
+    stored = load_tuned(spark, path)
+    assert (stored.grid, stored.best_pos, stored.labels) == (tuned.grid, tuned.best_pos, tuned.labels)
+    tuned = stored
     pred = decoded_predictions(tuned, test, "label_7m")
     metrics = {r.metric: r.value for r in evaluate(pred.select(F.col("label_7m").alias("label"), "prediction")).collect()}
     shares = [r["count"] for r in test.groupBy("label_7m").count().collect()]
@@ -56,3 +66,20 @@ def test_single_fit_predicts_known_labels(spark):
     model = fit_logistic_ovr(rows.where("split = 'train'"), "label_7m", reg_param=0.01)
     pred = decoded_predictions(model, rows.where("split = 'test'"), "label_7m")
     assert {r.prediction for r in pred.collect()} <= {1.0, 2.0, 3.0}
+
+
+@pytest.mark.parametrize("kind", ["forest", "boosted"])
+def test_trees_find_a_few_telling_words_among_all_features(spark, kind):
+    pred = tree_predictions(planted(spark), kind, "label_7m").toPandas()
+    share = pred["label"].value_counts(normalize=True).max()
+    assert (pred["label"] == pred["prediction"]).mean() > share + 0.2
+
+
+def test_a_saved_model_is_not_found_again_after_its_inputs_change(spark):
+    root = scratch_path(spark, "inputs")
+    for name in ("articles", "aliases", "bars", "ticker_info"):
+        spark.range(3).write.parquet(table_path(root, name))
+    before = _input_signature(spark, root)
+    assert _input_signature(spark, root) == before
+    spark.range(1).write.mode("append").parquet(table_path(root, "bars"))
+    assert _input_signature(spark, root) != before

@@ -267,3 +267,28 @@ def test_points_under_a_minute_apart_are_not_filled_between(spark, fill):
     filled = fill(points.withColumn("bar_ts", F.col("bar_ts").cast("timestamp_ntz"))).orderBy("bar_ts").collect()
     assert [r.bar_ts.strftime("%H:%M:%S") for r in filled] == ["10:00:00", "10:00:30", "10:01:30", "10:02:30"]
     assert [r.is_filled for r in filled] == [False, False, True, False]
+
+
+def test_row_ids_of_json_lines_do_not_depend_on_file_splits(spark):
+    from newsflow.operators.cleaning import with_row_id
+    from newsflow.session import scratch_path
+    from newsflow.sources.formats import read_news_json
+
+    path = scratch_path(spark, "json-ids")
+    title = F.concat(F.lit('{"news_title": "'), F.col("id"), F.lit('"}'))
+    # Made-up damage: broken and empty lines, and lines that hold two articles.
+    line = F.when(F.col("id") % 7 == 0, "{broken").when(F.col("id") % 7 == 1, "") \
+        .when(F.col("id") % 7 == 2, F.concat(F.lit("["), title, F.lit(","), title, F.lit("]"))).otherwise(title)
+    spark.range(0, 600, 1, 3).select(line.alias("value")).write.text(path)
+    found, keys = [], ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    for size in ("128m", "900b"):
+        for key, value in zip(keys, (size, "0")):
+            spark.conf.set(key, value)
+        try:
+            rows = with_row_id(read_news_json(spark, path)).select("news_title", "news_id").collect()
+        finally:
+            for key in keys:
+                spark.conf.unset(key)
+        assert len({r.news_id for r in rows}) == len(rows)
+        found.append({r.news_id: r.news_title for r in rows})
+    assert found[0] == found[1]
