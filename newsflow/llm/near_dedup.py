@@ -6,7 +6,8 @@ that it is similar enough.  Pairs that survive are verified on their full shingl
 
 To keep large groups of copies cheap, a band's members are first compared with one of them
 only.  Where that leaves a bucket in one connected group nothing is left to find; in the
-other buckets all members of different groups are compared, in blocks of bounded size.
+other buckets all members of different groups are compared, in blocks of bounded size.  The
+most similar pairs are verified first, which leaves fewer groups to connect.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ SIMILAR = 80
 HASHES, BANDS, BAND_ROWS = 256, 20, 4
 #: Hashes compared at a time, and the posterior probability of similarity below which a pair is dropped.
 BATCH, MISS = 32, 0.001
+#: Matching hashes expected at the threshold.  Pairs with as many are verified first; of the others
+#: only those between documents that are not yet in one group.
+LIKELY = HASHES * SIMILAR // 100
 #: Members of a bucket that are compared in one go.
 BLOCK = 1024
 
@@ -89,15 +93,15 @@ def least_matches() -> np.ndarray:
 _NEEDED = least_matches()
 
 
-def survivors(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Which of the pairs ``left[i], right[j]`` of signatures may still be similar after all batches."""
+def survivors(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the pairs ``left[i], right[j]`` may still be similar after all batches, and their matching hashes."""
     open_, matches = np.arange(len(i)), np.zeros(len(i), np.int64)
     for batch, needed in enumerate(_NEEDED):
         part = slice(batch * BATCH, (batch + 1) * BATCH)
         matches = matches + (left[i[open_], part] == right[j[open_], part]).sum(1)
         going = matches >= needed
         open_, matches = open_[going], matches[going]
-    return open_
+    return open_, matches
 
 
 def as_matrix(signatures) -> np.ndarray:
@@ -107,7 +111,7 @@ def as_matrix(signatures) -> np.ndarray:
 @arrow_udf(BooleanType())
 def may_be_similar(a: pa.Array, b: pa.Array) -> pa.Array:
     result, every = np.zeros(len(a), bool), np.arange(len(a))
-    result[survivors(as_matrix(a.to_pylist()), as_matrix(b.to_pylist()), every, every)] = True
+    result[survivors(as_matrix(a.to_pylist()), as_matrix(b.to_pylist()), every, every)[0]] = True
     return pa.array(result)
 
 
@@ -159,12 +163,13 @@ def verify(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int) ->
     return checkpointed(sized.where(F.col("common") * 100 >= (F.col("both") - F.col("common")) * SIMILAR).select("a", "b"))
 
 
-def pairs_across_groups(members: DataFrame) -> DataFrame:
+def pairs_across_groups(members: DataFrame, least: int, most: int) -> DataFrame:
     """Surviving pairs ``(a, b)`` of members of one bucket that belong to different groups.
 
-    ``members`` holds ``bucket, hub, size, node, root, bands, signature``; pairs with the hub
-    are known already.  A bucket of more than ``BLOCK`` members is split into blocks, and each
-    pair of blocks is a unit of work; small buckets are gathered into units of similar size.
+    ``least`` to ``most`` of their hashes match.  ``members`` holds ``bucket, hub, size, node,
+    root, bands, signature``; pairs with the hub are known already.  A bucket of more than
+    ``BLOCK`` members is split into blocks, and each pair of blocks is a unit of work; small
+    buckets are gathered into units of similar size.
     A pair that shares several bands comes from the first of them only.
     """
     blocks = F.ceil(F.col("size") / BLOCK)
@@ -189,7 +194,8 @@ def pairs_across_groups(members: DataFrame) -> DataFrame:
                 i, j = left[start : start + 256][i], right[j]
                 once = i < j if low == high else slice(None)
                 i, j = i[once], j[once]
-                keep = survivors(signatures, signatures, i, j)
+                keep, matches = survivors(signatures, signatures, i, j)
+                keep = keep[(matches >= least) & (matches <= most)]
                 i, j = i[keep], j[keep]
                 first = bands[i, (bands[i] == bands[j]).argmax(1)] == bucket
                 found.append((nodes[i[first]], nodes[j[first]]))
@@ -221,14 +227,16 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     links = verify(stars.where(may_be_similar("a_signature", "b_signature")).select("a", "b"), classes, docs, width)
     roots = connected_components(links)
 
-    grouped = members.where("size > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    grouped = checkpointed(grouped)
-    mixed = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_ = grouped.join(mixed.select("bucket"), "bucket", "left_semi")
-    rest = pairs_across_groups(checkpointed(open_.join(classes.drop("doc_id"), "node")))
-    more = verify(rest, classes, docs, width)
-    if not more.isEmpty():
-        roots = connected_components(links.union(more))
+    for least, most in ((LIKELY, HASHES), (0, LIKELY - 1)):
+        grouped = members.where("size > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        grouped = checkpointed(grouped)
+        mixed = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        open_ = grouped.join(mixed.select("bucket"), "bucket", "left_semi")
+        rest = pairs_across_groups(checkpointed(open_.join(classes.drop("doc_id"), "node")), least, most)
+        more = verify(rest, classes, docs, width)
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = connected_components(links)
 
     named = classes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = checkpointed(named)
