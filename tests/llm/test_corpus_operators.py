@@ -69,6 +69,23 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert dict(map(tuple, left.collect())) == {1: "A shared line\nown", 2: "other", 3: None, 4: "\n\n"}
 
 
+def test_lines_with_replaced_words_are_repeated(spark):
+    rng = np.random.default_rng(5)
+    lines, changed = [], []
+    for n in (2, 3, 5, 8, 10, 20, 40, 80):
+        for _ in range(10):
+            own = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyzé"), 6)) for _ in range(n)]
+            lines.append(" ".join(own))
+            for at in rng.choice(n, 1 if n < 20 else 2, replace=False):
+                own[at] = own[at][:3] + "0" + own[at][4:] if n < 10 else "other"
+            changed.append(" ".join(own).upper())
+    lines.append("many " * 9000 + "words")
+    changed.append("many " * 9000 + "other words")
+    table = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(changed)), (3, "short one\nshort two")], "doc_id long, text string")
+    found = {r.doc_id: r.dropped for r in line_dedup.repeated_lines(table).collect()}
+    assert found == {2: list(range(len(lines)))}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.exact_duplicates(none).count() == near_dedup.near_duplicates(none).count() == 0
