@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from newsflow.llm import bpe, decontaminate, exact_dedup, language, line_dedup, near_dedup, sharding, toxicity
+from newsflow.llm import bpe, decontaminate, exact_dedup, language, line_dedup, lm_score, near_dedup, sharding, toxicity
 from newsflow.llm.lexicon import Lexicon
 
 SCHEMA = "doc_id long, text string, row string, label int"
@@ -86,6 +86,21 @@ def test_lines_with_replaced_words_are_repeated(spark):
     assert found == {2: list(range(len(lines)))}
 
 
+@pytest.mark.parametrize("frequent", [0, 1 << 19])
+def test_scores_follow_word_pairs(spark, monkeypatch, frequent):
+    monkeypatch.setattr(lm_score, "FREQUENT", frequent)
+    rows = [(1, "a b a c"), (2, "A c"), (3, None), (None, "b"), (2, "语 言")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = lm_score.score_documents(table, table.where("doc_id = 1").select("doc_id")).collect()
+    assert sorted(r.n_tokens for r in found) == [0, 1, 2, 2, 4]
+    # Pairs of the target: start-a, a-b, b-a, a-c; single words: a 2, b 1, c 1 of a vocabulary of 5.
+    a, c = (2 + 3 / 5) / 7, (1 + 3 / 5) / 7
+    wanted = -(np.log((1 + a) / 2) + np.log((1 + 2 * c) / 4)) / 2
+    assert any(r.doc_id == 2 and r.target_loss == pytest.approx(wanted) for r in found)
+    equal = lm_score.score_documents(table, table.where("doc_id = 3").select("doc_id")).collect()
+    assert {r.score for r in equal} == {0.0} and len(equal) == 5
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.exact_duplicates(none).count() == near_dedup.near_duplicates(none).count() == 0
