@@ -2,7 +2,7 @@
 
 Two words one edit apart share at least one of any two disjoint bigrams of either word.
 So every word chooses two disjoint rare bigrams, its pivots, and is compared only with words
-that have one of them at a fitting position among their own rarest bigrams.
+that have one of them, at a fitting position, among their own rarest bigrams.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 KNOWN_BIGRAMS = 100_000
 #: Among so many of a word's rarest bigrams there are always two disjoint ones.
 RAREST = 3
-#: Change of length and shift of an untouched bigram that one edit can cause.
-ONE_EDIT = ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))
+#: Words from this length on are looked up by half as many letters at either end: one edit leaves one end as it is.
+LONG = 64
 
 
 def words_of(docs: DataFrame) -> DataFrame:
@@ -48,11 +48,37 @@ def pivots(places: list[int], cost: list[int]) -> tuple[int, int]:
     return pair[1:]
 
 
+def odd_letters(word: str) -> int:
+    """One bit for each letter, set if the word has it an odd number of times; an edit changes at most two bits."""
+    bits = 0
+    for letter in word:
+        bits ^= 1 << ord(letter) % 63
+    return bits
+
+
+def shared_parts(word: str, place: int) -> list[str]:
+    """What ``word`` may share with a word one edit away that has the bigram at ``place``, too.
+
+    The edit lies before or behind the bigram, so everything on the other side is shared.  Of
+    four letters or more on the edit's own side, the two nearest to the bigram or the two at
+    the word's end are shared as well.  If two such words differ in one edit elsewhere, at
+    least one part of both is equal.
+    """
+    parts = []
+    for side, text, at in ((">", word, place), ("<", word[::-1], len(word) - 2 - place)):
+        own, rest = text[: at + 2], text[at + 2 :]
+        if len(rest) <= 4:
+            parts.append(side + own)
+        if len(rest) >= 4:
+            parts += [f"{side}{own}+{rest[:2]}", f"{side}{own}-{rest[-2:]}"]
+    return parts
+
+
 def rare_bigrams(words: DataFrame) -> DataFrame:
-    """``(word, n, size, gram, place, last, pivot)``: the rarest bigrams of each word.
+    """``(word, n, letters, last, pivot, parts)``: a row for each of the rarest bigrams of each word.
 
     ``last`` is the rank of the most frequent one among them; every bigram of the word up to
-    that rank is listed.  ``pivot`` marks the two chosen ones.
+    that rank has a row.  ``pivot`` marks the two chosen ones; ``parts`` is what pairs are looked up by.
     """
     letters = F.split("word", "")
     grams = F.arrays_zip(letters.alias("a"), F.slice(letters, 2, F.char_length("word")).alias("b"))
@@ -60,23 +86,28 @@ def rare_bigrams(words: DataFrame) -> DataFrame:
     top = counts.count().orderBy(F.desc("count"), "gram").limit(KNOWN_BIGRAMS).collect()
     known = {row["gram"]: (rank, row["count"]) for rank, row in enumerate(reversed(top))}
     shared = words.sparkSession.sparkContext.broadcast(known)
-    names = ["word", "n", "size", "gram", "place", "last", "pivot"]
+    names = ["word", "n", "letters", "last", "pivot", "parts"]
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = shared.value
         for batch in batches:
             rows = []
             for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
+                if len(word) >= LONG:
+                    rows.append((word, n, odd_letters(word), 0, True, ["^" + word[: LONG // 2], "$" + word[-LONG // 2 :]]))
+                if len(word) > LONG + 1:
+                    continue
                 own = [frequency.get(word[i : i + 2], (-1, 0)) for i in range(len(word) - 1)]
                 last = sorted(own)[:RAREST][-1][0]
                 places = [i for i, (rank, _) in enumerate(own) if rank <= last]
                 chosen = pivots(places, [own[i][1] for i in places])
-                rows += [(word, n, len(word), word[i : i + 2], i, last, i in chosen) for i in places]
-            kinds = [pa.string(), pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.bool_()]
+                about = word, n, odd_letters(word), last
+                rows += [(*about, i in chosen, shared_parts(word, i)) for i in places]
+            kinds = [pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.list_(pa.string())]
             columns = zip(*rows) if rows else [[] for _ in names]
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names)
 
-    schema = "word string, n long, size int, gram string, place int, last int, pivot boolean"
+    schema = "word string, n long, letters long, last int, pivot boolean, parts array<string>"
     return words.select("word", "n").mapInArrow(choose, schema)
 
 
@@ -85,23 +116,15 @@ def near_words(words: DataFrame) -> DataFrame:
 
     ``words`` has distinct ``word`` of at least four letters and its count ``n``.
     """
-    grams = checkpointed(rare_bigrams(words))
-    edits = F.array(*(F.struct(F.lit(size).alias("size"), F.lit(shift).alias("shift")) for size, shift in ONE_EDIT))
-    wanted = grams.where("pivot").withColumn("edit", F.explode(edits)).select(
-        F.col("word").alias("a"),
-        F.col("n").alias("a_n"),
-        F.col("last").alias("a_last"),
-        "gram",
-        (F.col("place") + F.col("edit.shift")).alias("place"),
-        (F.col("size") + F.col("edit.size")).alias("size"),
-    )
-    listed = grams.select(F.col("word").alias("b"), F.col("n").alias("b_n"), F.col("last").alias("b_last"), "gram", "place", "size")
-    same = ["gram", "place", "size"]
-    pairs = wanted.join(listed, [wanted[x] == listed[x] for x in same] + [
-        F.col("a_last") <= F.col("b_last"), F.levenshtein("a", "b", 1) == 1
-    ])
-    forth = pairs.select(F.col("a").alias("word"), F.col("b").alias("other"), F.col("b_n").alias("other_n"))
-    back = pairs.select(F.col("b").alias("word"), F.col("a").alias("other"), F.col("a_n").alias("other_n"))
+    parts = checkpointed(rare_bigrams(words)).withColumn("part", F.explode("parts")).withColumn("part", F.xxhash64("part"))
+    columns = ["word", "n", "letters", "last"]
+    wanted = parts.where("pivot").select("part", *(F.col(x).alias(f"a_{x}") for x in columns))
+    listed = parts.select("part", *(F.col(x).alias(f"b_{x}") for x in columns))
+    likely = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters"))) <= 2
+    near = likely & (F.col("a_last") <= F.col("b_last")) & (F.levenshtein("a_word", "b_word", 1) == 1)
+    pairs = wanted.join(listed, "part").where(near)
+    forth = pairs.select(F.col("a_word").alias("word"), F.col("b_word").alias("other"), F.col("b_n").alias("other_n"))
+    back = pairs.select(F.col("b_word").alias("word"), F.col("a_word").alias("other"), F.col("a_n").alias("other_n"))
     return forth.union(back).distinct()
 
 
