@@ -6,12 +6,15 @@ slots, about 80 KB per row if densified, a few hundred bytes sparse.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDF, PCA, HashingTF, VectorAssembler
+import numpy as np
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import tokenize
+from newsflow.operators.components import principal_components, project
 
 NUM_FEATURES = 80_000
 SECTOR_WIDTH = 10
@@ -65,15 +68,17 @@ def assemble_features(df: DataFrame, tfidf_col: str = "tfidf", out: str = "featu
     return assembler(tfidf_col, out).transform(with_one_hot_vectors(df)).drop("_sector_vec", "_category_vec")
 
 
-def reduce_pca(df: DataFrame, k: int, features_col: str = "tfidf", out: str = "pca") -> DataFrame:
-    """Project vectors onto their first ``k`` principal components.
+def varying_features(df: DataFrame, features_col: str) -> list[int]:
+    """Indices of the features that don't have the same value in every row."""
+    bounds = df.select(Summarizer.metrics("min", "max").summary(F.col(features_col)).alias("s")).first()["s"]
+    return np.flatnonzero(bounds["min"].toArray() != bounds["max"].toArray()).tolist()
 
-    The covariance matrix is dense and square in the vector width, so the width must
-    be modest (a few thousand hashed buckets) and at least ``k``.
-    """
+
+def reduce_pca(df: DataFrame, k: int, features_col: str = "tfidf", out: str = "pca") -> DataFrame:
+    """Project vectors onto their first ``k`` principal components (see :mod:`newsflow.operators.components`)."""
     width = df.select(features_col).first()
     if width is None:
-        return df.withColumn(out, F.lit(None))
+        return df.withColumn(out, F.lit(None).cast("array<double>"))
     if k > width[0].size:
         raise ValueError(f"vectors of width {width[0].size} have no {k} components")
-    return PCA(k=k, inputCol=features_col, outputCol=out).fit(df).transform(df)
+    return project(df, features_col, principal_components(df.select(features_col), k), out)

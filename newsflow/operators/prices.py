@@ -171,21 +171,23 @@ def _ticker_day_runs(points: DataFrame) -> DataFrame:
 
 def _fill(points: DataFrame, interpolate: bool) -> DataFrame:
     runs = _ticker_day_runs(points)
-    gap = F.timestamp_diff("MINUTE", F.col("bar_ts"), F.col("_next_ts"))
-    # Minute offsets from this point up to, not including, the next point of the day.
-    # Two points under a minute apart have no minute between them.
-    last = F.greatest(gap - 1, F.lit(0))
+    # Full minutes after this point's own up to, not including, that of the next point of the day.
+    minute, next_minute = (F.timestamp_add("SECOND", -F.second(ts), F.col(ts)) for ts in ("bar_ts", "_next_ts"))
+    last = F.greatest(F.timestamp_diff("MINUTE", minute, next_minute) - 1, F.lit(0))
     steps = F.when(F.col("_next_ts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), last.cast("int")))
-    exploded = runs.select("ticker", "bar_ts", "price", "volume", "_next_price", gap.alias("_gap"),
+    exploded = runs.select("ticker", "bar_ts", "price", "volume", "_next_price", "_next_ts",
                            F.explode(steps).alias("_k"))
     observed = F.col("_k") == 0
+    at = F.when(observed, F.col("bar_ts")).otherwise(add_minutes(minute, F.col("_k")))
+    exploded = exploded.withColumn("_at", at)
     if interpolate:
-        filled_price = F.col("price") + (F.col("_next_price") - F.col("price")) * F.col("_k") / F.nullif(F.col("_gap"), F.lit(0))
+        gone, gap = (F.timestamp_diff("SECOND", F.col("bar_ts"), F.col(end)) for end in ("_at", "_next_ts"))
+        filled_price = F.col("price") + (F.col("_next_price") - F.col("price")) * gone / F.nullif(gap, F.lit(0))
     else:
         filled_price = F.col("price")
     return exploded.select(
         "ticker",
-        add_minutes("bar_ts", F.col("_k")).alias("bar_ts"),
+        F.col("_at").alias("bar_ts"),
         F.when(observed, F.col("price")).otherwise(filled_price).alias("price"),
         F.when(observed, F.col("volume")).otherwise(F.lit(0).cast("bigint")).alias("volume"),
         (~observed).alias("is_filled"),

@@ -102,14 +102,9 @@ def run_assemble_features(spark: SparkSession, root: str) -> DataFrame:
     return _features(labelled_examples(spark, root)).select("news_id", "features")
 
 
-def run_reduce_pca(spark: SparkSession, root: str, k: int = 1000, num_features: int = 2048) -> DataFrame:
-    """TF-IDF of article content projected on its first ``k`` principal components.
-
-    The covariance is dense and square in the hash width, so the text is hashed into
-    ``num_features`` buckets here instead of 80,000.
-    """
-    rows = tf_idf(hashing_tf(with_tokens(_content_rows(spark, root)), num_features=num_features))
-    return reduce_pca(rows, k, "tfidf", "pca").select("content", "pca")
+def run_reduce_pca(spark: SparkSession, root: str, k: int = 1000) -> DataFrame:
+    """TF-IDF of article content projected on its first ``k`` principal components."""
+    return reduce_pca(_tfidf_rows(spark, root), k, "tfidf", "pca").select("content", "pca")
 
 
 def run_split_train_test(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:

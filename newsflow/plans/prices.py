@@ -11,6 +11,7 @@ from newsflow.operators.linking import match_aliases
 from newsflow.operators.prices import (
     align_horizons,
     bar_prices,
+    bars_for_events,
     clean_prices,
     forward_fill_bars,
     interpolate_bars,
@@ -23,7 +24,7 @@ from newsflow.operators.prices import (
 from newsflow.operators.stats import decile_midpoints, fit_price_trend, preview
 from newsflow.plans.labeling import build_labeled_dataset, linkable_articles, linked_events, news_event_panel
 from newsflow.plans import sql_parts
-from newsflow.session import scratch_path
+from newsflow.session import checkpoint_root, scratch_path
 from newsflow.sources.sinks import write_labeled_examples
 from newsflow.sources.tables import load_table
 
@@ -39,6 +40,14 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return linked_events(news, load_table(spark, root, "aliases"))
 
 
+def _points_for(spark: SparkSession, root: str, events: DataFrame,
+                horizons: tuple[int, ...] = (0, *HORIZONS)) -> tuple[DataFrame, DataFrame]:
+    """The events, computed once, and the price points of only those minutes that they look at."""
+    checkpoint_root(spark)
+    events = events.checkpoint()
+    return events, price_points(bars_for_events(_bars(spark, root), events, horizons))
+
+
 def run_average_price(spark: SparkSession, root: str) -> DataFrame:
     """One price per bar: the mean of open, high, low and close."""
     return bar_prices(_bars(spark, root))
@@ -92,7 +101,7 @@ def run_clean_prices(spark: SparkSession, root: str, out: str | None = None) ->
 
 def run_price_at_event(spark: SparkSession, root: str) -> DataFrame:
     """Price and volume of each singly-linked article's ticker at its publication minute."""
-    return price_at_event(_events(spark, root), price_points(_bars(spark, root)))
+    return price_at_event(*_points_for(spark, root, _events(spark, root), (0,)))
 
 
 def run_price_for_any_ticker(spark: SparkSession, root: str) -> DataFrame:
@@ -100,17 +109,17 @@ def run_price_for_any_ticker(spark: SparkSession, root: str) -> DataFrame:
     news = linkable_articles(load_table(spark, root, "articles"))
     matches = match_aliases(news, load_table(spark, root, "aliases"), carry=("news_ts",))
     events = matches.select("news_id", "ticker", "news_ts").distinct()
-    return price_at_event(events, price_points(_bars(spark, root))).select("news_id", "ticker", "news_ts", "price_cur")
+    found = price_at_event(*_points_for(spark, root, events, (0,)))
+    return found.select("news_id", "ticker", "news_ts", "price_cur")
 
 
 def run_price_at_horizons(spark: SparkSession, root: str, horizons: tuple[int, ...] = (0, *HORIZONS)) -> DataFrame:
     """Price and volume at each horizon found, one row per event and horizon."""
-    return price_at_horizons(_events(spark, root), price_points(_bars(spark, root)), horizons)
+    return price_at_horizons(*_points_for(spark, root, _events(spark, root), horizons), horizons)
 
 
 def _aligned(spark: SparkSession, root: str) -> DataFrame:
-    long = price_at_horizons(_events(spark, root), price_points(_bars(spark, root)))
-    return align_horizons(long, HORIZONS)
+    return align_horizons(price_at_horizons(*_points_for(spark, root, _events(spark, root))), HORIZONS)
 
 
 def run_align_horizons(spark: SparkSession, root: str) -> DataFrame:

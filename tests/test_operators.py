@@ -265,10 +265,19 @@ def test_points_under_a_minute_apart_are_not_filled_between(spark, fill):
     rows = [("A", "2023-03-07 10:00:00", 1.0, 5), ("A", "2023-03-07 10:00:30", 2.0, 5), ("A", "2023-03-07 10:02:30", 4.0, 5)]
     points = spark.createDataFrame(rows, "ticker string, bar_ts string, price double, volume long")
     filled = fill(points.withColumn("bar_ts", F.col("bar_ts").cast("timestamp_ntz"))).orderBy("bar_ts").collect()
-    assert [r.bar_ts.strftime("%H:%M:%S") for r in filled] == ["10:00:00", "10:00:30", "10:01:30", "10:02:30"]
+    assert [r.bar_ts.strftime("%H:%M:%S") for r in filled] == ["10:00:00", "10:00:30", "10:01:00", "10:02:30"]
     assert [r.is_filled for r in filled] == [False, False, True, False]
 
 
+@pytest.mark.parametrize("fill", [forward_fill_bars, interpolate_bars])
+def test_every_minute_between_points_off_the_minute_has_a_row(spark, fill):
+    rows = [("A", f"2023-03-07 10:0{at}", float(i), 5) for i, at in enumerate(("0:00", "1:30", "3:00"))]
+    points = spark.createDataFrame(rows, "ticker string, bar_ts string, price double, volume long")
+    filled = fill(points.withColumn("bar_ts", F.col("bar_ts").cast("timestamp_ntz"))).orderBy("bar_ts").collect()
+    assert [r.bar_ts.strftime("%M:%S") for r in filled] == ["00:00", "01:30", "02:00", "03:00"]
+    assert filled[2].price == pytest.approx(1.0 if fill is forward_fill_bars else 1 + 1 / 3)
+
+
 def test_row_ids_of_json_lines_do_not_depend_on_file_splits(spark):
     from newsflow.operators.cleaning import with_row_id
     from newsflow.session import scratch_path
