@@ -248,6 +248,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, hashes: bool = False)
                 sizes.append(len(ids) // 4)
                 left.append(hashlib.sha256(ids).hexdigest() if hashes else ids)
                 right.append(hashlib.sha256(decoded.encode()).hexdigest() if hashes else decoded)
+        encoder.recent.clear()  # the process may serve other work next
         arrays = [pa.array(x, kind) for x, kind in zip((left, right), fields.values())]
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), *arrays], ["n_tokens", *fields])
 

@@ -6,8 +6,8 @@ that it is similar enough.  Pairs that survive are verified on their full shingl
 
 To keep large groups of copies cheap, a band's members are first compared with one of them
 only.  Where that leaves a bucket in one connected group nothing is left to find; in the
-other buckets all members of different groups are compared, in blocks of bounded size.  The
-most similar pairs are verified first, which leaves fewer groups to connect.
+other buckets all members of different groups are compared, in blocks of bounded size.  There
+the most similar pairs are verified first, and pairs that a link has connected meanwhile not at all.
 """
 
 from __future__ import annotations
@@ -35,11 +35,8 @@ SIMILAR = 80
 HASHES, BANDS, BAND_ROWS = 256, 20, 4
 #: Hashes compared at a time, and the posterior probability of similarity below which a pair is dropped.
 BATCH, MISS = 32, 0.001
-#: Matching hashes expected at the threshold.  Pairs with as many are verified first; of the others
-#: only those between documents that are not yet in one group.
-LIKELY = HASHES * SIMILAR // 100
-#: Members of a bucket that are compared in one go.
-BLOCK = 1024
+#: Members of a bucket, and 64-bit shingles of them, that are compared in one go.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 21
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -108,10 +105,15 @@ def as_matrix(signatures) -> np.ndarray:
     return np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, HASHES)
 
 
+def sizes_fit(a, b):
+    """Whether sets of these sizes can be similar: they share the smaller one at most."""
+    return 100 * np.minimum(a, b) >= SIMILAR * np.maximum(a, b)
+
+
 @arrow_udf(BooleanType())
-def may_be_similar(a: pa.Array, b: pa.Array) -> pa.Array:
-    result, every = np.zeros(len(a), bool), np.arange(len(a))
-    result[survivors(as_matrix(a.to_pylist()), as_matrix(b.to_pylist()), every, every)[0]] = True
+def may_be_similar(a: pa.Array, b: pa.Array, a_size: pa.Array, b_size: pa.Array) -> pa.Array:
+    result, fit = np.zeros(len(a), bool), np.flatnonzero(sizes_fit(a_size.to_numpy(), b_size.to_numpy()))
+    result[fit[survivors(as_matrix(a.to_pylist()), as_matrix(b.to_pylist()), fit, fit)[0]]] = True
     return pa.array(result)
 
 
@@ -139,67 +141,91 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
 
 
-def verify(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """The pairs ``(a, b)`` of nodes whose full shingle sets are similar enough."""
+def full_sets(nodes: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``(node, shingles)`` of the distinct ``nodes``: the sorted 64-bit shingles, packed."""
 
-    @arrow_udf("struct<node: binary, shingles: array<long>>")
+    @arrow_udf("struct<node: binary, shingles: binary>")
     def full_set(texts: pa.Array) -> pa.Array:
-        nodes, sets = [], []
-        for shingles in shingle_sets(texts, width):
-            nodes.append(set_key(shingles))
-            sets.append(shingles.view(np.int64))
-        arrays = [pa.array(nodes, pa.binary()), pa.array(sets, pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(arrays, ["node", "shingles"])
+        found = [(set_key(shingles), shingles.tobytes()) for shingles in shingle_sets(texts, width)]
+        return pa.StructArray.from_arrays([pa.array([x[i] for x in found], pa.binary()) for i in (0, 1)], ["node", "shingles"])
 
-    pairs = checkpointed(pairs)
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     ids = checkpointed(classes.join(nodes, "node", "left_semi").select("doc_id").distinct())
     texts = docs.select("doc_id", "text").join(broadcast_within(ids, 16), "doc_id", "left_semi")
-    sets = checkpointed(texts.select(full_set("text").alias("set")).select("set.*").dropDuplicates(["node"]))
+    return checkpointed(texts.select(full_set("text").alias("set")).select("set.*").dropDuplicates(["node"]))
+
+
+def similar(a: bytes, b: bytes) -> bool:
+    """Whether two packed sets are similar enough."""
+    both = np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])
+    both.sort()
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= SIMILAR * (len(both) - common)
+
+
+@arrow_udf(BooleanType())
+def are_similar(a: pa.Array, b: pa.Array) -> pa.Array:
+    return pa.array([similar(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.bool_())
+
+
+def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes whose full shingle sets are similar enough."""
+    pairs = checkpointed(pairs)
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    sets = full_sets(nodes, classes, docs, width)
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")), side)
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    sized = pairs.select("a", "b", common.alias("common"), (F.size("a_set") + F.size("b_set")).alias("both"))
-    return checkpointed(sized.where(F.col("common") * 100 >= (F.col("both") - F.col("common")) * SIMILAR).select("a", "b"))
+    return checkpointed(pairs.where(are_similar("a_set", "b_set")).select("a", "b"))
 
 
-def pairs_across_groups(members: DataFrame, least: int, most: int) -> DataFrame:
-    """Surviving pairs ``(a, b)`` of members of one bucket that belong to different groups.
+def links_across_groups(members: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that connect all groups with similar members of one bucket.
 
-    ``least`` to ``most`` of their hashes match.  ``members`` holds ``bucket, hub, size, node,
-    root, bands, signature``; pairs with the hub are known already.  A bucket of more than
-    ``BLOCK`` members is split into blocks, and each pair of blocks is a unit of work; small
-    buckets are gathered into units of similar size.
-    A pair that shares several bands comes from the first of them only.
+    ``members`` holds ``bucket, hub, size, weight, node, root, bands, signature, n_shingles,
+    shingles``; ``weight`` counts the shingles of a bucket.  Pairs with the hub are known
+    already.  A large bucket is split into blocks, and each pair of blocks is a unit of work;
+    small buckets are gathered into units of similar size.  A pair that shares several bands
+    comes from the first of them only.
     """
-    blocks = F.ceil(F.col("size") / BLOCK)
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("weight") / BLOCK_SHINGLES))
     own = F.pmod(F.xxhash64("node"), blocks)
     split = members.withColumns({"part": own, "other": F.explode(F.sequence(F.lit(0), blocks - 1))})
     split = split.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    units = max(8, members.count() // (4 * BLOCK))
+    total = members.agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles")).first()
+    units = max(8, total["rows"] // (4 * BLOCK), (total["shingles"] or 0) // BLOCK_SHINGLES)
     small = F.pmod(F.xxhash64("bucket"), F.lit(units))
-    unit = F.when(F.col("size") <= BLOCK, small).otherwise(F.xxhash64("bucket", "low", "high"))
+    unit = F.when(blocks <= 1, small).otherwise(F.xxhash64("bucket", "low", "high"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         signatures, bands = as_matrix(rows["signature"]), np.stack(rows["bands"].to_list())
-        group, nodes = pd.factorize(rows["root"])[0], rows["node"].to_numpy()
-        hub = (rows["node"] == rows["hub"]).to_numpy()
-        found = [(nodes[:0], nodes[:0])]
+        group, nodes, sets = pd.factorize(rows["root"])[0], rows["node"].to_numpy(), rows["shingles"].to_numpy()
+        sizes, hub, part = rows["n_shingles"].to_numpy(), (rows["node"] == rows["hub"]).to_numpy(), rows["part"].to_numpy()
+        above = list(range(len(rows)))  # of each group, one that it is connected with
+
+        def top(at: int) -> int:
+            while above[at] != at:
+                above[at] = at = above[above[at]]
+            return at
+
+        links = []
         for (bucket, low, high), places in rows.groupby(["bucket", "low", "high"]).indices.items():
             places = places[~hub[places]]
-            part = rows["part"].to_numpy()[places]
-            left, right = places[part == low], places[part == high]
+            left, right = places[part[places] == low], places[part[places] == high]
             for start in range(0, len(left), 256):
-                i, j = np.nonzero(group[left[start : start + 256], None] != group[right])
-                i, j = left[start : start + 256][i], right[j]
+                own = left[start : start + 256]
+                i, j = np.nonzero((group[own, None] != group[right]) & sizes_fit(sizes[own, None], sizes[right]))
+                i, j = own[i], right[j]
                 once = i < j if low == high else slice(None)
                 i, j = i[once], j[once]
                 keep, matches = survivors(signatures, signatures, i, j)
-                keep = keep[(matches >= least) & (matches <= most)]
                 i, j = i[keep], j[keep]
                 first = bands[i, (bands[i] == bands[j]).argmax(1)] == bucket
-                found.append((nodes[i[first]], nodes[j[first]]))
-        return pd.DataFrame({"a": np.concatenate([a for a, _ in found]), "b": np.concatenate([b for _, b in found])})
+                order = np.argsort(-matches[first], kind="stable")
+                for a, b in zip(i[first][order].tolist(), j[first][order].tolist()):
+                    a_top, b_top = top(group[a]), top(group[b])
+                    if a_top != b_top and similar(sets[a], sets[b]):
+                        above[a_top] = b_top
+                        links.append((nodes[a], nodes[b]))
+        return pd.DataFrame(links, columns=["a", "b"])
 
     return split.withColumn("unit", unit).groupBy("unit").applyInPandas(compare, "a binary, b binary")
 
@@ -210,33 +236,35 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     Documents whose sets of ``width``-word shingles are at least ``SIMILAR`` percent alike are
     linked; ``component_id`` is the smallest ``doc_id`` reachable over links, and that row is
     kept.  Texts without words, null or empty, have no shingles and are linked with nothing.
-    Rows that repeat an id share its answer; a group without any id has a null ``component_id``.
+    Rows that repeat an id share its answer.  A text that only rows without an id have is linked
+    with nothing but its equals, and their ``component_id`` is null.
     """
     sketches = checkpointed(sketch_documents(docs, width))
     classes = sketches.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("signature").alias("signature")
+        F.min("doc_id").alias("doc_id"), *(F.first(x).alias(x) for x in ("n_shingles", "bands", "signature"))
     )
     classes = checkpointed(classes)
-    in_bands = classes.select("node", F.explode("bands").alias("bucket"))
-    buckets = in_bands.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    members = checkpointed(in_bands.join(buckets, "bucket"))
+    in_bands = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    sizes = F.min("node").alias("hub"), F.count("*").alias("size"), F.sum("n_shingles").alias("weight")
+    buckets = in_bands.groupBy("bucket").agg(*sizes).where("size > 1")
+    members = checkpointed(in_bands.drop("n_shingles").join(buckets, "bucket"))
 
     stars = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     for side in "ab":
-        stars = stars.join(classes.select(F.col("node").alias(side), F.col("signature").alias(f"{side}_signature")), side)
-    links = verify(stars.where(may_be_similar("a_signature", "b_signature")).select("a", "b"), classes, docs, width)
+        own = [F.col(x).alias(f"{side}_{x}") for x in ("signature", "n_shingles")]
+        stars = stars.join(classes.select(F.col("node").alias(side), *own), side)
+    likely = may_be_similar("a_signature", "b_signature", "a_n_shingles", "b_n_shingles")
+    links = verified(stars.where(likely).select("a", "b"), classes, docs, width)
     roots = connected_components(links)
 
-    for least, most in ((LIKELY, HASHES), (0, LIKELY - 1)):
-        grouped = members.where("size > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        grouped = checkpointed(grouped)
-        mixed = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        open_ = grouped.join(mixed.select("bucket"), "bucket", "left_semi")
-        rest = pairs_across_groups(checkpointed(open_.join(classes.drop("doc_id"), "node")), least, most)
-        more = verify(rest, classes, docs, width)
-        if not more.isEmpty():
-            links = links.union(more)
-            roots = connected_components(links)
+    grouped = members.where("size > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = checkpointed(grouped)
+    mixed = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    open_ = checkpointed(grouped.join(mixed.select("bucket"), "bucket", "left_semi"))
+    sets = full_sets(open_.select("node").distinct(), classes, docs, width)
+    more = checkpointed(links_across_groups(open_.join(classes.drop("doc_id").join(sets, "node"), "node")))
+    if not more.isEmpty():
+        roots = connected_components(links.union(more))
 
     named = classes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = checkpointed(named)

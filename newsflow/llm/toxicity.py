@@ -20,7 +20,7 @@ from newsflow.llm.tables import fold, labelled_sample
 from newsflow.sources.tables import load_table
 
 #: At most about this many labelled documents are read to learn the model.
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 8000
 #: A token is described by its whole spelling and by its first bytes, if they occur in so many documents.
 BEGINNINGS, LEAST_DOCUMENTS = (4, 5, 6), 3
 #: Natural log of the odds against chance that make a spelling a toxic one in training.
@@ -222,27 +222,23 @@ def toxicity_of(spark: SparkSession, tagger: ToxicTagger, threshold: float = 0.5
     shared = spark.sparkContext.broadcast(tagger)
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
+    kind = pa.struct([("score", pa.float64()), ("spans", pa.list_(span))])
+
+    def tag_piece(piece: Piece, model: ToxicTagger) -> pa.Array:
+        features, found = token_features(piece)
+        lengths = np.diff(found.bounds)
+        chance = model.marginals(model.emission(features), lengths)
+        hits = np.flatnonzero(chance >= threshold)
+        characters = np.r_[0, np.cumsum((piece.data & 0xC0) != 0x80, dtype=np.int32)]
+        origin = np.repeat(characters[piece.offsets[:-1]], lengths)[hits]
+        starts, ends = characters[found.starts[hits] + 1] - 1 - origin, characters[found.ends[hits]] - origin
+        flat = pa.StructArray.from_arrays([pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], fields=list(span))
+        spans = pa.ListArray.from_arrays(np.searchsorted(hits, found.bounds).astype(np.int32), flat)
+        return pa.StructArray.from_arrays([pa.array(model.scores(chance, lengths)), spans], fields=list(kind))
+
     @arrow_udf("struct<score: double, spans: array<struct<start: int, end: int>>>")
     def tag(texts: pa.Array) -> pa.Array:
-        model = shared.value
-        emission, sizes, places = [np.zeros(0)], [np.zeros(0, np.int64)], []
-        for piece in pieces(texts):
-            features, found = token_features(piece)
-            emission.append(model.emission(features))
-            sizes.append(np.diff(found.bounds))
-            characters = np.cumsum((piece.data & 0xC0) != 0x80, dtype=np.int32)
-            origin = np.repeat(np.r_[0, characters][piece.offsets[:-1]], sizes[-1])
-            places.append(np.stack([characters[found.starts] - 1 - origin, characters[found.ends - 1] - origin], 1))
-        lengths = np.concatenate(sizes)
-        chance = model.marginals(np.concatenate(emission), lengths)
-        score = model.scores(chance, lengths)
-        hits = np.flatnonzero(chance >= threshold)
-        at = np.concatenate(places)[hits] if places else np.zeros((0, 2), np.int32)
-        flat = pa.StructArray.from_arrays([pa.array(at[:, 0], pa.int32()), pa.array(at[:, 1], pa.int32())], fields=list(span))
-        offsets = np.searchsorted(hits, np.r_[0, np.cumsum(lengths)]).astype(np.int32)
-        return pa.StructArray.from_arrays(
-            [pa.array(score), pa.ListArray.from_arrays(pa.array(offsets), flat)], ["score", "spans"]
-        )
+        return pa.concat_arrays([pa.array([], kind), *(tag_piece(piece, shared.value) for piece in pieces(texts))])
 
     return tag
 
