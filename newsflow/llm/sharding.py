@@ -1,8 +1,8 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation.
 
-Documents with equal texts are linked.  Linked documents start spread over all shards and
-move, round by round, to the shard where most of their group is, as far as that shard has
-room.  Documents without links then fill the remaining room, so the numbers of documents in
+Documents with equal texts are linked.  Linked documents start group after group over all
+shards, large groups scattered, and move, round by round, to the shard where most of their group
+is, as far as that shard has room.  Documents without links then fill the remaining room, so the numbers of documents in
 any two shards differ by at most one.
 """
 
@@ -15,8 +15,6 @@ from newsflow.llm.tables import broadcast_within, checkpointed
 from newsflow.sources.tables import load_table
 
 SHARDS = 24
-#: Rounds of moves at most; a group that fills several shards needs a round for each.
-ROUNDS = 12
 #: Rows that are numbered in one window, and the group size above which a group is spread over windows.
 WINDOW_ROWS, LARGE_GROUP = 20_000, 1000
 
@@ -42,18 +40,31 @@ def pick(values: list[int], index) -> F.Column:
     return F.element_at(F.array(*map(F.lit, values)), (index + 1).cast("int"))
 
 
+def range_of(ends: list[int]) -> F.Column:
+    """Which of the consecutive ranges with these ends holds ``number``."""
+    return sum(((F.col("number") >= end).cast("int") for end in ends[:-1]), F.lit(0))
+
+
 def loads(rows: DataFrame, shards: int) -> list[int]:
     found = {r["shard"]: r["count"] for r in rows.groupBy("shard").count().collect()}
     return [found.get(shard, 0) for shard in range(shards)]
 
 
 def propagate(linked: DataFrame, capacity: list[int], total: int) -> DataFrame:
-    """Move the rows of ``linked`` (``row, group, spread, shard``) towards their groups within the capacity."""
-    for _ in range(ROUNDS):
+    """Move the rows of ``linked`` (``row, group, spread, shard``) towards their groups within the capacity.
+
+    Rounds go on as long as they lower the number of shards that groups are cut over.
+    """
+    best = None
+    while True:
         room = [most - load for most, load in zip(capacity, loads(linked, len(capacity)))]
         votes = linked.groupBy("group", "shard").agg(F.count("*").alias("votes"))
         split = votes.groupBy("group").agg(F.count("*").alias("shards")).where("shards > 1").select("group")
-        votes = votes.join(split, "group", "left_semi")
+        votes = checkpointed(votes.join(split, "group", "left_semi"))
+        cut = votes.count()
+        if not cut or best is not None and cut >= best:
+            break
+        best = cut
         rank = F.struct("votes", F.xxhash64("group", "shard"), "shard")
         open_votes = votes.where(pick(room, F.col("shard")) > 0)
         targets = open_votes.groupBy("group").agg(F.max(rank).alias("best"))
@@ -91,7 +102,10 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     linked = rows.select("row", "group").join(groups, "group")
     spread = F.when(F.col("copies") > LARGE_GROUP, F.xxhash64("row")).otherwise(F.xxhash64("group"))
     linked = linked.select("row", "group", spread.alias("spread"), F.lit(0).alias("all"))
-    start = numbered(linked, "all", total).withColumn("shard", F.pmod("number", F.lit(shards)).cast("int"))
+    linked = checkpointed(linked)
+    count = linked.count()
+    ends = [count // shards * (shard + 1) + min(shard + 1, count % shards) for shard in range(shards)]
+    start = numbered(linked, "all", total).withColumn("shard", range_of(ends))
     linked = propagate(checkpointed(start.select("row", "group", "spread", "shard")), capacity, total)
 
     alone = rows.select("row").join(linked.select("row"), "row", "left_anti")
@@ -100,8 +114,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     for most, load in zip(capacity, loads(linked, shards)):
         filled += most - load
         ends.append(filled)
-    shard = sum(((F.col("number") >= end).cast("int") for end in ends[:-1]), F.lit(0))
-    placed = linked.select("row", "shard").union(alone.select("row", shard.alias("shard")))
+    placed = linked.select("row", "shard").union(alone.select("row", range_of(ends).alias("shard")))
     placed = numbered(checkpointed(placed).withColumn("spread", F.xxhash64("row")), "shard", total)
     found = rows.join(placed.select("row", "shard", F.col("number").cast("long").alias("slot")), "row")
     return found.select("doc_id", "size", "text_crc32", "shard", "slot")

@@ -8,6 +8,8 @@ toxic, from its own spelling and from its neighbours' tags (forward-backward mar
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -148,33 +150,40 @@ class ToxicTagger:
 
 
 def fit_tagger(sample: pa.Table) -> ToxicTagger:
-    """Learn the tagger from whole labelled texts (``text``, ``label`` 0 or 1)."""
+    """Learn the tagger from whole labelled texts (``text``, ``label`` 0 or 1).
+
+    Without both toxic and clean documents, or without words that tell them apart, no word is
+    toxic and every text gets about the same score, the share of toxic documents.  The texts
+    are read several times, as the features of all tokens take many times their memory.
+    """
     labels = sample["label"].to_numpy()
-    if not len(labels) or labels.min() == labels.max():
-        raise ValueError("toxic and clean documents are both needed to learn from")
-    features, own, sizes = [], [], []
-    for piece in pieces(sample["text"].combine_chunks()):
-        tokens, found = token_features(piece)
-        features.append(tokens)
-        sizes.append(np.diff(found.bounds))
-        own += [np.unique(x) for x in np.split(tokens, found.bounds[1:-1])]
-    features, sizes = np.concatenate(features), np.concatenate(sizes)
-    marks = toxic_features(own, labels)
-    del own
-    tags = np.zeros(len(features), bool)
-    for column in features.T:
-        tags |= np.isin(column, marks)
-    tags = (tags & np.repeat(labels == 1, sizes)).astype(np.int8)
+    texts = sample["text"].combine_chunks()
+
+    def read() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Features of the tokens, tokens of each document and labels, piece by piece."""
+        for piece in pieces(texts):
+            features, found = token_features(piece)
+            yield features, np.diff(found.bounds), labels[piece.first_row : piece.first_row + piece.rows]
+
+    marks = toxic_features(read, labels.mean()) if len(labels) and labels.any() else np.zeros(0, np.uint64)
+    tags, sizes, known = [np.zeros(0, bool)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for features, own, label in read():
+        tags.append(np.isin(features, marks).any(1) & np.repeat(label == 1, own))
+        sizes.append(own)
+        known.append(np.unique(features[tags[-1]]))
+    tags, sizes, known = np.concatenate(tags).astype(np.int8), np.concatenate(sizes), np.unique(np.concatenate(known))
     if not tags.any():
-        raise ValueError("too few toxic documents to tell which words make them so")
+        tagger = ToxicTagger(np.zeros(1, np.uint64), np.zeros(1), -4.0, np.ones((2, 2)))
+        share = (labels.sum() + 0.5) / (len(labels) + 1.5)
+        tagger.document[0] = np.log(share / (1 - share))
+        return tagger
     cuts = np.concatenate([np.r_[np.full(k // SEGMENT, SEGMENT), k % SEGMENT] for k in sizes])
-    known = np.unique(features[tags == 1])
-    found = []
-    for column in features.T:
-        at = np.minimum(np.searchsorted(known, column), len(known) - 1)
-        token = np.flatnonzero(known[at] == column)
-        found.append((token, at[token]))
-    del features, column, at
+    found, before = [], 0
+    for features, _, _ in read():
+        at = np.minimum(np.searchsorted(known, features), len(known) - 1)
+        token, column = np.nonzero(known[at] == features)
+        found.append((token + before, at[token, column]))
+        before += len(features)
     token, place = (np.concatenate(x) for x in zip(*found))
     tagger = ToxicTagger.fit(known, token, place, cuts[cuts > 0], tags)
     emission = np.exp(np.clip(tagger.bias + np.bincount(token, tagger.weights[place], len(tags)), -30, 30))
@@ -182,18 +191,24 @@ def fit_tagger(sample: pa.Table) -> ToxicTagger:
     return tagger
 
 
-def toxic_features(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Features that toxic documents have far beyond chance, from each document's distinct ones."""
-    marked = [x for x, label in zip(documents, labels) if label == 1]
+def toxic_features(read: Callable[[], Iterator[tuple]], share: float) -> np.ndarray:
+    """Features that toxic documents have far beyond chance; ``share`` of all documents are toxic."""
+    marked = [np.zeros(0, np.uint64)]
+    for features, sizes, labels in read():
+        ends = np.cumsum(sizes)
+        marked += [np.unique(features[ends[i] - sizes[i] : ends[i]]) for i in np.flatnonzero(labels == 1)]
     candidates, toxic = np.unique(np.concatenate(marked), return_counts=True)
+    candidates, toxic = candidates[toxic > 1], toxic[toxic > 1]  # one document is never evidence enough
     if not len(candidates):
         return candidates
     n = np.zeros(len(candidates), np.int64)
-    for own in documents:
-        at = np.minimum(np.searchsorted(candidates, own), len(candidates) - 1)
-        n[at[candidates[at] == own]] += 1
+    for features, sizes, _ in read():
+        at = np.minimum(np.searchsorted(candidates, features), len(candidates) - 1)
+        token, column = np.nonzero(candidates[at] == features)
+        document = np.repeat(np.arange(len(sizes)), sizes)[token]
+        n += np.bincount(np.unique(document * len(n) + at[token, column]) % len(n), minlength=len(n))
     often = n >= LEAST_DOCUMENTS
-    return candidates[often][beyond_chance(toxic[often], n[often], labels.mean())]
+    return candidates[often][beyond_chance(toxic[often], n[often], share)]
 
 
 def beyond_chance(toxic: np.ndarray, n: np.ndarray, share: float) -> np.ndarray:

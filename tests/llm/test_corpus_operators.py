@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from newsflow.llm import bpe, decontaminate, exact_dedup, language, line_dedup, lm_score, near_dedup, sharding, toxicity
 from newsflow.llm.lexicon import Lexicon
@@ -56,6 +57,17 @@ def test_shards_differ_by_one_row_at_most(docs):
     assert all(own == list(range(len(own))) for own in slots.values())
 
 
+@pytest.mark.parametrize("copies", [2, 5, 100])
+def test_groups_that_fit_into_shards_stay_together(spark, copies):
+    rows = [(i, f"text {i // copies}") for i in range(500 if copies > 2 else 480)]
+    found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 24 if copies < 100 else 5)
+    groups = {}
+    for r in found.collect():
+        groups.setdefault(r.text_crc32, set()).add(r.shard)
+    cut = sum(len(shards) > 1 for shards in groups.values())
+    assert cut == 0 if copies != 5 else cut <= 23  # 20 or 21 rows a shard can't always end with a group of five
+
+
 def test_windows_and_short_items_are_found(spark, docs):
     items = [(1, "word5 word6, word7 WORD8 word9 word10 word11 word12 word13 word14 word15"), (2, "text"), (3, None), (4, "!")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -128,6 +140,16 @@ def test_code_lengths_sum_to_one():
     assert (shares <= 1.0001).all() and (shares > 0.5).all()
 
 
+def test_toxicity_without_labels_or_documents(spark, docs):
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    tagger = toxicity.learn_toxicity(docs, labels, F.lit(True))
+    scores = {r.score for r in toxicity.tag_toxicity(docs, tagger).collect()}
+    assert len(scores) == 1 and 0 < scores.pop() < 0.5
+    left = toxicity.drop_toxic(docs, tagger)
+    assert left.columns == docs.columns and left.count() == docs.count()
+    assert toxicity.tag_toxicity(docs.limit(0), tagger).count() == 0
+
+
 def test_tagger_finds_planted_words():
     texts = [f"plain words number {i % 7} {'rotten ' * (i % 4 == 0)}and so on" for i in range(200)]
     labels = [int(i % 4 == 0) for i in range(200)]
