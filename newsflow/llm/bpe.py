@@ -13,14 +13,14 @@ import os
 import re
 import tempfile
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import LongType, StructField, StructType
 
 from newsflow.llm.lexicon import Lexicon
 from newsflow.sources.tables import load_table
@@ -235,24 +235,27 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, hashes: bool = False)
     (``ids_sha256``, ``decoded_sha256``).  A null text is encoded like an empty one, to no
     ids.  Special tokens in a text are encoded as such; none are added.
     """
-    names = ship_encoder(docs.sparkSession, tokenizer_path)
-    fields = {"ids_sha256": pa.string(), "decoded_sha256": pa.string()} if hashes else {"ids": pa.binary(), "decoded": pa.string()}
-    kinds = ", ".join(f"{name}: {'binary' if kind == pa.binary() else 'string'}" for name, kind in fields.items())
-
-    @arrow_udf(f"struct<n_tokens: long, {kinds}>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = Encoder.shared(names)
-        sizes, left, right = [], [], []
-        for start in range(0, len(texts), SLICE):
-            for ids, decoded in encoder.encode(texts.slice(start, SLICE).to_pylist()):
-                sizes.append(len(ids) // 4)
-                left.append(hashlib.sha256(ids).hexdigest() if hashes else ids)
-                right.append(hashlib.sha256(decoded.encode()).hexdigest() if hashes else decoded)
+    files = ship_encoder(docs.sparkSession, tokenizer_path)
+    fields = {"ids_sha256": "string", "decoded_sha256": "string"} if hashes else {"ids": "binary", "decoded": "string"}
+    names = ["doc_id", "n_tokens", *fields]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder.shared(files)
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                rows = batch.slice(start, SLICE)
+                ids, decoded = zip(*encoder.encode(rows["text"].to_pylist()))
+                sizes = pa.array([len(x) // 4 for x in ids], pa.int64())
+                if hashes:
+                    ids = [hashlib.sha256(x).hexdigest() for x in ids]
+                    decoded = [hashlib.sha256(x.encode()).hexdigest() for x in decoded]
+                columns = [pa.array(ids, pa.string() if hashes else pa.binary()), pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], sizes, *columns], names)
         encoder.recent.clear()  # the process may serve other work next
-        arrays = [pa.array(x, kind) for x, kind in zip((left, right), fields.values())]
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), *arrays], ["n_tokens", *fields])
 
-    return docs.select("doc_id", encode("text").alias("encoded")).select("doc_id", "encoded.*")
+    schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), StructField("n_tokens", LongType())])
+    schema = StructType(schema.fields + StructType.fromDDL(", ".join(f"{x} {kind}" for x, kind in fields.items())).fields)
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 def run_bpe(spark: SparkSession, sf_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -27,6 +27,8 @@ SAMPLE_ROWS = 8000
 BEGINNINGS, LEAST_DOCUMENTS = (4, 5, 6), 3
 #: Natural log of the odds against chance that make a spelling a toxic one in training.
 EVIDENCE = 12.0
+#: Bytes of text tagged at a time: the documents of a piece advance together, as many steps as the longest has tokens.
+TAGGED_BYTES = 8 << 20
 SEGMENT, STEPS, RATE, PENALTY = 200, 80, 0.5, 0.02
 
 
@@ -39,6 +41,20 @@ def token_features(piece: Piece) -> tuple[np.ndarray, Words]:
     return np.stack([mix(column + np.uint64(k)) for k, column in enumerate(columns)], 1), found
 
 
+def places_in(known: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which tokens have features in ``known`` (sorted, not empty), and where those stand in it.
+
+    A token comes once for each such feature.  Most features are ruled out by a table of their first bits.
+    """
+    maybe = np.zeros(1 << 20, bool)
+    maybe[known >> np.uint64(44)] = True
+    token, column = np.nonzero(maybe[features >> np.uint64(44)])
+    wanted = features[token, column]
+    place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    same = known[place] == wanted
+    return token[same], place[same]
+
+
 class Chain:
     """Sequences laid side by side, longest first, so that one step advances all of them."""
 
@@ -168,7 +184,10 @@ def fit_tagger(sample: pa.Table) -> ToxicTagger:
     marks = toxic_features(read, labels.mean()) if len(labels) and labels.any() else np.zeros(0, np.uint64)
     tags, sizes, known = [np.zeros(0, bool)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for features, own, label in read():
-        tags.append(np.isin(features, marks).any(1) & np.repeat(label == 1, own))
+        tags.append(np.zeros(len(features), bool))
+        if len(marks):
+            tags[-1][places_in(marks, features)[0]] = True
+        tags[-1] &= np.repeat(label == 1, own)
         sizes.append(own)
         known.append(np.unique(features[tags[-1]]))
     tags, sizes, known = np.concatenate(tags).astype(np.int8), np.concatenate(sizes), np.unique(np.concatenate(known))
@@ -180,9 +199,8 @@ def fit_tagger(sample: pa.Table) -> ToxicTagger:
     cuts = np.concatenate([np.r_[np.full(k // SEGMENT, SEGMENT), k % SEGMENT] for k in sizes])
     found, before = [], 0
     for features, _, _ in read():
-        at = np.minimum(np.searchsorted(known, features), len(known) - 1)
-        token, column = np.nonzero(known[at] == features)
-        found.append((token + before, at[token, column]))
+        token, place = places_in(known, features)
+        found.append((token + before, place))
         before += len(features)
     token, place = (np.concatenate(x) for x in zip(*found))
     tagger = ToxicTagger.fit(known, token, place, cuts[cuts > 0], tags)
@@ -203,10 +221,9 @@ def toxic_features(read: Callable[[], Iterator[tuple]], share: float) -> np.ndar
         return candidates
     n = np.zeros(len(candidates), np.int64)
     for features, sizes, _ in read():
-        at = np.minimum(np.searchsorted(candidates, features), len(candidates) - 1)
-        token, column = np.nonzero(candidates[at] == features)
+        token, place = places_in(candidates, features)
         document = np.repeat(np.arange(len(sizes)), sizes)[token]
-        n += np.bincount(np.unique(document * len(n) + at[token, column]) % len(n), minlength=len(n))
+        n += np.bincount(np.unique(document * len(n) + place) % len(n), minlength=len(n))
     often = n >= LEAST_DOCUMENTS
     return candidates[often][beyond_chance(toxic[often], n[often], share)]
 
@@ -253,7 +270,7 @@ def toxicity_of(spark: SparkSession, tagger: ToxicTagger, threshold: float = 0.5
 
     @arrow_udf("struct<score: double, spans: array<struct<start: int, end: int>>>")
     def tag(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], kind), *(tag_piece(piece, shared.value) for piece in pieces(texts))])
+        return pa.concat_arrays([pa.array([], kind), *(tag_piece(piece, shared.value) for piece in pieces(texts, TAGGED_BYTES))])
 
     return tag
 

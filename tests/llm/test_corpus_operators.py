@@ -134,6 +134,14 @@ def test_encoding_equals_the_tokenizers_library():
         assert decoded == library.decode(wanted, skip_special_tokens=False)
 
 
+def test_every_row_is_encoded(docs):
+    found = bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rows = {r.doc_id: r for r in found.collect()}
+    assert found.count() == docs.count() and rows[3].n_tokens == rows[4].n_tokens == 0
+    assert rows[1].decoded == "same</w> text</w> here</w>"
+    assert len(rows[5].ids) == 4 * rows[5].n_tokens
+
+
 def test_code_lengths_sum_to_one():
     counts = np.random.default_rng(0).integers(0, 3, 5**3)
     shares = np.exp2(-language.code_lengths(counts, 5, 2).reshape(-1, 5)).sum(1)
