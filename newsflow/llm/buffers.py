@@ -50,6 +50,7 @@ def pieces(column: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[Piece]:
         end = min(max(end, start + 1), len(column))
         yield Piece(start, data[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start])
         start = end
+    pa.default_memory_pool().release_unused()  # worker processes outlive their tasks
 
 
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
