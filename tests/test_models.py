@@ -83,3 +83,13 @@ def test_a_saved_model_is_not_found_again_after_its_inputs_change(spark):
     assert _input_signature(spark, root) == before
     spark.range(1).write.mode("append").parquet(table_path(root, "bars"))
     assert _input_signature(spark, root) != before
+
+
+def test_linear_models_are_as_wide_as_the_features_that_vary(spark):
+    rows = planted(spark, 60)
+    model = fit_logistic_ovr(rows, "label_7m", reg_param=0.01)
+    words = rows.select(F.explode(F.split("content", " "))).distinct().count()
+    assert {m.numFeatures for m in model.ovr.models} <= set(range(1, words + 11))
+    # Equal rows leave no varying feature, and still give a model.
+    same = planted(spark, 1).unionAll(planted(spark, 1).withColumn("label_7m", F.lit(3.0)))
+    assert decoded_predictions(fit_logistic_ovr(same, "label_7m"), same, "label_7m").count() == 2
