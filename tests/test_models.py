@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from newsflow.operators.models import (
     split_train_test,
     tune_logistic_ovr,
 )
+from newsflow.plans import models as model_jobs
 from newsflow.plans.models import _input_signature, load_tuned, save_tuned, tree_predictions
 from newsflow.session import scratch_path
 from newsflow.sources.tables import table_path
@@ -93,3 +95,18 @@ def test_linear_models_are_as_wide_as_the_features_that_vary(spark):
     # Equal rows leave no varying feature, and still give a model.
     same = planted(spark, 1).unionAll(planted(spark, 1).withColumn("label_7m", F.lit(3.0)))
     assert decoded_predictions(fit_logistic_ovr(same, "label_7m"), same, "label_7m").count() == 2
+
+
+def test_horizons_are_tuned_one_after_another_and_ranked(spark, monkeypatch):
+    running, accuracy = [], {"label_7m": 0.5, "label_15m": 0.7, "label_30m": 0.5, "label_60m": 0.4}
+
+    def train(spark, root, label_col, labelled):
+        running.append(label_col)
+        time.sleep(0.2)
+        assert running[-1] == label_col
+        return spark.createDataFrame([("accuracy", accuracy[label_col]), ("test_rows", 9.0)], "metric string, value double")
+
+    monkeypatch.setattr(model_jobs, "labelled_examples", lambda spark, root: None)
+    monkeypatch.setattr(model_jobs, "train_and_evaluate", train)
+    got = model_jobs.run_compare_horizons(spark, "unused").orderBy("rank").collect()
+    assert [(r.horizon_min, r.accuracy, r.test_rows) for r in got] == [(15, 0.7, 9), (7, 0.5, 9), (30, 0.5, 9), (60, 0.4, 9)]
