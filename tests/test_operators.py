@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsflow.operators.cleaning import clean_news, conform_news
+from newsflow.operators.common import ROWS_PER_TASK
 from newsflow.operators.dictionary import patch_aliases, prune_aliases
 from newsflow.operators.extract import page_fields
 from newsflow.operators.features import hashing_tf, tf_idf, with_tokens
@@ -301,3 +302,13 @@ def test_row_ids_of_json_lines_do_not_depend_on_file_splits(spark):
         assert len({r.news_id for r in rows}) == len(rows)
         found.append({r.news_id: r.news_title for r in rows})
     assert found[0] == found[1]
+
+
+def test_large_tables_are_dealt_to_more_tasks_than_a_shuffle_has(spark):
+    day = dt.datetime(2023, 3, 7, 10, 0)
+    points = spark.createDataFrame(
+        [(f"T{t}", day + dt.timedelta(minutes=3 * m), float(m), 1) for t in range(20) for m in range(3)],
+        "ticker string, bar_ts timestamp_ntz, price double, volume bigint")
+    few, many = forward_fill_bars(points), forward_fill_bars(points, rows=20 * ROWS_PER_TASK)
+    assert few.rdd.getNumPartitions() <= 8 and many.rdd.getNumPartitions() == 20
+    assert sorted(few.collect()) == sorted(many.collect())
