@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from newsflow.llm import bpe, decontaminate, exact_dedup, language, line_dedup, lm_score, near_dedup, sharding, toxicity
 from newsflow.llm.lexicon import Lexicon
+from newsflow.session import checkpoint_root, local_path
 
 SCHEMA = "doc_id long, text string, row string, label int"
 LONG = " ".join(f"word{i}" for i in range(3000))
@@ -98,6 +100,20 @@ def test_lines_with_replaced_words_are_repeated(spark):
     assert found == {2: list(range(len(lines)))}
 
 
+def test_lines_without_a_like_take_little_disk(spark):
+    rng = np.random.default_rng(8)
+    texts = ["\n".join(rng.bytes(100).hex(" ", 4) for _ in range(20)) for _ in range(500)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = Path(local_path(checkpoint_root(spark)))
+
+    def used() -> int:
+        return sum(file.stat().st_size for file in folder.rglob("*") if file.is_file())
+
+    before = used()
+    assert line_dedup.repeated_lines(table).count() == 0
+    assert used() - before < sum(map(len, texts)) / 2
+
+
 @pytest.mark.parametrize("frequent", [0, 1 << 19])
 def test_scores_follow_word_pairs(spark, monkeypatch, frequent):
     monkeypatch.setattr(lm_score, "FREQUENT", frequent)
