@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import PCA
 from pyspark.ml.linalg import Vectors
 
+from newsflow.operators.components import ROWS, blocks
 from newsflow.operators.features import assemble_features, reduce_pca, varying_features, vector_weights
 
 
@@ -43,3 +45,18 @@ def test_assembled_features_are_weights_then_sector_then_category(spark):
     found = assemble_features(table).select("features", vector_weights("features").alias("weights")).first()
     assert found.features.size == len(found.weights) == 80_042
     assert {i: x for i, x in enumerate(found.weights) if x} == {3: 1.5, 80_009: 1.0, 80_010: 1.0}
+
+
+def test_sparse_rows_are_multiplied_as_small_blocks():
+    rng = np.random.default_rng(3)
+    rows = [np.sort(rng.choice(5000, size, replace=False)) for size in [0, 1, 300, 4000, 0] * 120]
+    indices = pa.array([*rows, None], pa.list_(pa.int32()))
+    values = pa.array([[float(i % 7 + 1) for i in row] for row in rows] + [None], pa.list_(pa.float64()))
+    found, at = list(blocks(indices, values)), 0
+    assert max(block.shape[0] for _, block in found) <= ROWS
+    for used, block in found:
+        for own in block:
+            assert used[own != 0].tolist() == (rows[at].tolist() if at < len(rows) else [])
+            assert (own[own != 0] == used[own != 0] % 7 + 1).all()
+            at += 1
+    assert at == len(rows) + 1
