@@ -27,8 +27,11 @@ SAMPLE_ROWS = 8000
 BEGINNINGS, LEAST_DOCUMENTS = (4, 5, 6), 3
 #: Natural log of the odds against chance that make a spelling a toxic one in training.
 EVIDENCE = 12.0
-#: Bytes of text tagged at a time: the documents of a piece advance together, as many steps as the longest has tokens.
+#: Bytes of text tagged at a time: their documents advance together, as many steps as the longest has tokens.
+#: Features take many times the memory of their text and are made for smaller pieces.
 TAGGED_BYTES = 8 << 20
+#: Links between tokens that are weighed at a time in learning.
+LINKS = 1 << 18
 SEGMENT, STEPS, RATE, PENALTY = 200, 80, 0.5, 0.02
 
 
@@ -143,7 +146,8 @@ class ToxicTagger:
         chain = Chain(lengths)
         inner = np.ones(len(tags), bool)
         inner[np.cumsum(lengths) - 1] = False
-        seen = np.bincount((2 * tags[:-1] + tags[1:])[inner[:-1]], minlength=4).reshape(2, 2)
+        linked = np.flatnonzero(inner).astype(np.int32)
+        seen = np.bincount(2 * tags[linked] + tags[linked + 1], minlength=4).reshape(2, 2)
         for _ in range(STEPS):
             links = np.exp(scores)
             emission = np.exp(np.clip(bias + np.bincount(token, weights[place], len(tags)), -30, 30))
@@ -151,11 +155,14 @@ class ToxicTagger:
             error = tags - 1 / (1 + 1 / (before * after))
             gradient = np.bincount(place, error[token], size) - PENALTY * weights
             emission *= after
-            ahead, before = emission[1:][inner[:-1]], before[inner]
             (stay, enter), (leave, go_on) = links
-            every = 1 / (stay + enter * ahead + before * (leave + go_on * ahead))
-            expected = [every.sum(), every @ ahead, every @ before, (every * before) @ ahead]
-            wanted = seen - links * np.reshape(expected, (2, 2))
+            expected = np.zeros(4)
+            for start in range(0, len(linked), LINKS):
+                at = linked[start : start + LINKS]
+                behind, ahead = before[at], emission[at + 1]
+                every = 1 / (stay + enter * ahead + behind * (leave + go_on * ahead))
+                expected += [every.sum(), every @ ahead, every @ behind, (every * behind) @ ahead]
+            wanted = seen - links * expected.reshape(2, 2)
             slope += gradient**2
             slope_bias += error.sum() ** 2
             slope_links += wanted**2
@@ -256,21 +263,32 @@ def toxicity_of(spark: SparkSession, tagger: ToxicTagger, threshold: float = 0.5
 
     kind = pa.struct([("score", pa.float64()), ("spans", pa.list_(span))])
 
-    def tag_piece(piece: Piece, model: ToxicTagger) -> pa.Array:
+    def read_piece(piece: Piece, model: ToxicTagger) -> tuple[np.ndarray, ...]:
+        """Odds of each token by itself, where it starts and ends in its text, and the texts' numbers of tokens."""
         features, found = token_features(piece)
         lengths = np.diff(found.bounds)
-        chance = model.marginals(model.emission(features), lengths)
-        hits = np.flatnonzero(chance >= threshold)
         characters = np.r_[0, np.cumsum((piece.data & 0xC0) != 0x80, dtype=np.int32)]
-        origin = np.repeat(characters[piece.offsets[:-1]], lengths)[hits]
-        starts, ends = characters[found.starts[hits] + 1] - 1 - origin, characters[found.ends[hits]] - origin
-        flat = pa.StructArray.from_arrays([pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], fields=list(span))
-        spans = pa.ListArray.from_arrays(np.searchsorted(hits, found.bounds).astype(np.int32), flat)
+        origin = np.repeat(characters[piece.offsets[:-1]], lengths)
+        return model.emission(features), characters[found.starts + 1] - 1 - origin, characters[found.ends] - origin, lengths
+
+    def tag_pieces(read: list[tuple[np.ndarray, ...]], model: ToxicTagger) -> pa.Array:
+        emission, starts, ends, lengths = (np.concatenate(x) for x in zip(*read))
+        chance = model.marginals(emission, lengths)
+        hits = np.flatnonzero(chance >= threshold)
+        flat = pa.StructArray.from_arrays([pa.array(x[hits], pa.int32()) for x in (starts, ends)], fields=list(span))
+        spans = pa.ListArray.from_arrays(np.searchsorted(hits, np.r_[0, np.cumsum(lengths)]).astype(np.int32), flat)
         return pa.StructArray.from_arrays([pa.array(model.scores(chance, lengths)), spans], fields=list(kind))
 
     @arrow_udf("struct<score: double, spans: array<struct<start: int, end: int>>>")
     def tag(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], kind), *(tag_piece(piece, shared.value) for piece in pieces(texts, TAGGED_BYTES))])
+        found, read, size = [pa.array([], kind)], [], 0
+        for piece in pieces(texts):
+            if read and size + len(piece.data) > TAGGED_BYTES:
+                found.append(tag_pieces(read, shared.value))
+                read, size = [], 0
+            read.append(read_piece(piece, shared.value))
+            size += len(piece.data)
+        return pa.concat_arrays([*found, tag_pieces(read, shared.value)] if read else found)
 
     return tag
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsflow.llm import bpe, decontaminate, exact_dedup, language, line_dedup, lm_score, near_dedup, sharding, toxicity
+from newsflow.llm.buffers import PIECE_BYTES
 from newsflow.llm.lexicon import Lexicon
 from newsflow.session import checkpoint_root, local_path
 
@@ -179,3 +180,20 @@ def test_tagger_finds_planted_words():
     labels = [int(i % 4 == 0) for i in range(200)]
     tagger = toxicity.fit_tagger(pa.table({"text": texts, "label": labels}))
     assert tagger.document[1] > 0 and len(tagger.known) > 0
+
+
+def test_toxicity_features_are_made_for_small_pieces(spark, monkeypatch):
+    # Made-up words; "nasty" stands for a toxic one.
+    texts = [f"word{i} " * 40 + ("nasty nasty" if i % 4 == 0 else "fine") for i in range(400)]
+    tagger = toxicity.fit_tagger(pa.table({"text": texts, "label": [int(i % 4 == 0) for i in range(400)]}))
+    tag = toxicity.toxicity_of(spark, tagger).func
+    column, sizes, features = pa.array([*texts, None, ""] * 20), [], toxicity.token_features
+    monkeypatch.setattr(toxicity, "token_features", lambda piece: sizes.append(len(piece.data)) or features(piece))
+    together = tag(column).to_pylist()
+    assert len(sizes) > 1 and max(sizes) <= PIECE_BYTES
+    assert together[0]["score"] > 0.5 > together[1]["score"]
+    assert [texts[0][s["start"] : s["end"]] for s in together[0]["spans"]] == ["nasty", "nasty"]
+    monkeypatch.setattr(toxicity, "TAGGED_BYTES", 1)
+    alone = tag(column).to_pylist()
+    assert [x["spans"] for x in alone] == [x["spans"] for x in together]
+    assert np.allclose([x["score"] for x in alone], [x["score"] for x in together])
