@@ -5,11 +5,18 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.feature import PCA
+from pyspark.ml.feature import PCA, VectorIndexer
 from pyspark.ml.linalg import Vectors
 
 from newsflow.operators.components import ROWS, blocks
-from newsflow.operators.features import assemble_features, reduce_pca, varying_features, vector_weights
+from newsflow.operators.features import (
+    assemble_features,
+    distinct_value_rows,
+    feature_indexer,
+    reduce_pca,
+    varying_features,
+    vector_weights,
+)
 
 
 def vectors(spark, rows: np.ndarray):
@@ -39,6 +46,20 @@ def test_features_with_one_value_do_not_vary(spark):
     assert varying_features(vectors(spark, np.array([[1.0, 0, 2, 5], [1, 0, 3, 0]])), "tfidf") == [2, 3]
 
 
+def test_categories_are_learned_from_a_few_rows_with_all_values(spark):
+    rng = np.random.default_rng(4)
+    rows = rng.integers(-1, 3, (40, 12)) * (rng.random((40, 12)) < 0.5) * 1.5
+    rows[:, 0], rows[:, 1], rows[:, 2], rows[:, 3] = 0, 2, np.arange(40) % 2 + 1, np.arange(40) % 3 + 1
+    rows[:, 4], rows[:, 5] = np.arange(40) == 9, -(np.arange(40) % 2)
+    table = vectors(spark, rows)
+    assert distinct_value_rows(table, "tfidf", 3).count() == 3
+    for most in (2, 3):
+        exact = VectorIndexer(inputCol="tfidf", outputCol="indexed", maxCategories=most).fit(table)
+        found = feature_indexer(table, "tfidf", max_categories=most)
+        maps = [{k: dict(v) for k, v in model.categoryMaps.items()} for model in (found, exact)]
+        assert found.numFeatures == 12 and maps[0] == maps[1] and {0, 1, 2, 4, 5} <= set(maps[0])
+
+
 def test_assembled_features_are_weights_then_sector_then_category(spark):
     row = (Vectors.sparse(80_000, {3: 1.5}), [0.0] * 9 + [1.0], [1.0] + [0.0] * 31)
     table = spark.createDataFrame([row], ["tfidf", "sector_features", "category_features"])
